@@ -58,6 +58,19 @@ def latest_per_key(df: DataFrame, keys, order: Sequence) -> DataFrame:
               .select(*df.columns))
 
 
+def latest_per_key_sorted(df: DataFrame, keys, order: Sequence) -> DataFrame:
+    """Same choice as :func:`latest_per_key`, as a ``row_number`` window.
+
+    For rows already hash-partitioned by a prefix of ``keys`` whose key
+    groups are small; the sort it needs is reused by later windows over
+    the same prefix.
+    """
+    keys = _cols(keys)
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in _cols(order)])
+    return (df.withColumn("_rn", F.row_number().over(w))
+              .filter(F.col("_rn") == 1).drop("_rn"))
+
+
 def drop_sparse_groups(df: DataFrame, by, col: str, min_count: int = 400
                        ) -> DataFrame:
     """Remove groups with fewer than ``min_count`` non-null ``col`` values."""
@@ -255,3 +268,57 @@ def drop_empty_columns(df: DataFrame, placeholders: Sequence[str] = ("-",),
                and (r["placeholder_share"] >= 1.0
                     or r["placeholder_share"] > min_share)]
     return df.drop(*dropped), dropped
+
+
+# -- bounded series -----------------------------------------------------------
+#
+# The operators below work on series whose groups are small by construction
+# (one counter's days, one country's days).  They run as window functions
+# over rows that are already hash-partitioned by the series key, so a whole
+# cleaning pipeline is one linear stage after a single shuffle, without
+# joining statistics back through extra branches of the plan.
+
+def sigma_filter_series(df: DataFrame, cols, k: float = 2.0, by=()) -> DataFrame:
+    """Same rule as :func:`sigma_filter`, computed with windows per series."""
+    by = _cols(by)
+    w = Window.partitionBy(*by)
+    for c in _cols(cols):
+        v = F.col(c)
+        df = (df.filter(v.isNotNull() & (v > 0))
+                .withColumn("_bound", F.avg(c).over(w) + F.lit(k) * F.stddev_samp(c).over(w))
+                .filter(v < F.col("_bound")).drop("_bound"))
+    return df
+
+
+def fill_series_gaps(df: DataFrame, date: str, cols, by, flag: str = "imputed",
+                     cast: str = "bigint") -> DataFrame:
+    """Same result as :func:`fill_date_gaps` for one-row-per-day series.
+
+    Each row emits itself plus the absent days up to the next row of its
+    series (found with ``lead``).  The added days start empty and then take
+    the half-to-even rounded mean of the real rows of their series and
+    calendar month, from a window over that month.
+    """
+    by = _cols(by)
+    cols = _cols(cols)
+    others = [c for c in df.columns if c not in by + cols + [date]]
+    w_order = Window.partitionBy(*by).orderBy(date)
+    nxt = F.col("_next")
+    gap_days = F.when(F.datediff(nxt, F.col(date)) > 1,
+                      F.sequence(F.date_add(date, 1), F.date_sub(nxt, 1))
+                      ).otherwise(F.array().cast("array<date>"))
+    own = F.struct(F.col(date).alias(date),
+                   *[F.col(c).cast(cast).alias(c) for c in cols],
+                   F.lit(False).alias(flag))
+
+    def added(d):
+        return F.struct(d.alias(date), *[F.lit(None).cast(cast).alias(c) for c in cols],
+                        F.lit(True).alias(flag))
+
+    rows = (df.withColumn("_next", F.lead(date).over(w_order))
+              .select(*by, *others,
+                      F.inline(F.concat(F.array(own), F.transform(gap_days, added)))))
+    w_month = Window.partitionBy(*by, F.trunc(date, "month"))
+    return rows.withColumns({
+        c: F.when(F.col(flag), round_half_even(F.avg(c).over(w_month)).cast(cast))
+            .otherwise(F.col(c)) for c in cols})

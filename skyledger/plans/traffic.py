@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import date_format_of, parse_date
 from skyledger.functions.numbers import to_whole_number
 from skyledger.functions.text import split_once
-from skyledger.operators.clean import (fill_date_gaps, flag_sigma_outliers,
-                                       latest_per_key, missing_dates)
+from skyledger.operators.clean import (fill_date_gaps, fill_series_gaps,
+                                       flag_sigma_outliers, latest_per_key,
+                                       missing_dates, sigma_filter_series,
+                                       latest_per_key_sorted)
 from skyledger.operators.defects import (drop_every_nth, inject_nulls,
                                          scale_every_nth)
 from skyledger.operators.profile import column_stats
@@ -67,15 +69,16 @@ def clean_series(df: DataFrame, k: float = 2.0) -> DataFrame:
     """Outlier removal and gap filling of per-counter daily series.
 
     Input columns: airport_code, counter_id, date, departures, arrivals
-    (one row per counter and date).  Departures and then arrivals pass the
-    two-sigma rule per counter; absent days between a counter's first and
-    last surviving date are added with the counter's rounded monthly means.
+    (one row per counter and date), hash-partitioned by ``counter_id``.
+    Departures and then arrivals pass the two-sigma rule per counter;
+    absent days between a counter's first and last surviving date are
+    added with the counter's rounded monthly means.  A counter is one daily
+    series, so each window holds at most one row per calendar day.
     """
-    keys = ["counter_id", "airport_code"]
+    keys = ["counter_id"]
     base = df.select("airport_code", "counter_id", "date", *COUNTS)
-    kept = (flag_sigma_outliers(base, COUNTS, k=k, by="counter_id", reason="_why")
-            .filter(F.col("_why").isNull()).drop("_why"))
-    filled = fill_date_gaps(kept, "date", COUNTS, by=keys, flag="imputed")
+    kept = sigma_filter_series(base, COUNTS, k=k, by="counter_id")
+    filled = fill_series_gaps(kept, "date", COUNTS, by=keys, flag="imputed")
     return filled.select("airport_code", "counter_id", "date", "departures",
                          "arrivals",
                          (F.col("departures") + F.col("arrivals")).alias("flights"),
@@ -83,13 +86,17 @@ def clean_series(df: DataFrame, k: float = 2.0) -> DataFrame:
 
 
 def clean_movements(raw: DataFrame, k: float = 2.0) -> DataFrame:
-    """Raw movement rows to gap-free daily series per counter."""
-    parsed = (with_report_date(raw.repartition("counter_id"))
-              .filter(F.col("date").isNotNull()))
-    rows = current_rows(repair_merged(parsed)
-                        .select("airport_code", "counter_id", "date", "loaded_at",
-                                *COUNTS))
-    return clean_series(rows, k)
+    """Raw movement rows to gap-free daily series per counter.
+
+    Dates are parsed and fused cells split before the one shuffle by
+    ``counter_id``; everything after it stays inside the partition.
+    """
+    parsed = (repair_merged(with_report_date(raw))
+              .filter(F.col("date").isNotNull())
+              .select("airport_code", "counter_id", "date", "loaded_at", *COUNTS)
+              .repartition("counter_id"))
+    return clean_series(latest_per_key_sorted(
+        parsed, ["counter_id", "date"], ["loaded_at", "departures", "arrivals"]), k)
 
 
 def clean_daily_traffic(spark: SparkSession, root: str) -> DataFrame:
