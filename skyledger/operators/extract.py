@@ -130,7 +130,8 @@ def extract_elements(pages: DataFrame, wanted: Sequence[tuple[str | None, str]],
             for pid, html in zip(batch[id_col], batch[html_col]):
                 for tag, cls, pos, text in page_elements(html, wanted):
                     rows.append((int(pid), tag, cls, pos, text))
-            yield pd.DataFrame(rows, columns=["page_id", "tag", "css_class", "pos", "text"])
+            if rows:
+                yield pd.DataFrame(rows, columns=["page_id", "tag", "css_class", "pos", "text"])
 
     return pages.select(F.col(id_col).cast("long").alias(id_col), html_col).mapInPandas(
         run, ELEMENT_SCHEMA)
@@ -194,7 +195,10 @@ def extract_tables(pages: DataFrame, css_class: str | None = None,
                     ids.append(int(pid))
                     nos.append(n)
                     cells.append(row)
-            yield pd.DataFrame({"page_id": ids, "row_no": nos, "cells": cells})
+            if ids:
+                yield pd.DataFrame({"page_id": pd.Series(ids, dtype="int64"),
+                                    "row_no": pd.Series(nos, dtype="int32"),
+                                    "cells": pd.Series(cells, dtype=object)})
 
     return pages.select(F.col(id_col).cast("long").alias(id_col), html_col).mapInPandas(
         run, TABLE_SCHEMA)
