@@ -17,14 +17,45 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Fixed-width numeric formats: a shape check, the digits rearranged into
+# ISO order and Spark's own string-to-date cast, which rejects days that do
+# not exist.  This is much cheaper than a general pattern parser.  Each
+# entry: the shape, then how to build ``yyyy-MM-dd`` text from the input.
+def _iso_from_dmy2(t: Column) -> Column:
+    return F.concat(F.lit("20"), F.substring(t, 7, 2), F.lit("-"), F.substring(t, 4, 2),
+                    F.lit("-"), F.substring(t, 1, 2))
+
+
+def _iso_from_dmy4(t: Column) -> Column:
+    return F.concat(F.substring(t, 7, 4), F.lit("-"), F.substring(t, 4, 2),
+                    F.lit("-"), F.substring(t, 1, 2))
+
+
+_FIXED_FORMATS = {
+    "dd.MM.yy": (r"^[0-9]{2}\.[0-9]{2}\.[0-9]{2}$", _iso_from_dmy2),
+    "dd.MM.yyyy": (r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$", _iso_from_dmy4),
+    "yyyy-MM-dd": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", lambda t: t),
+}
+
+
+def _parse_one(text: Column, fmt: str) -> Column:
+    spec = _FIXED_FORMATS.get(fmt)
+    if spec is None:
+        return F.try_to_date(text, fmt)
+    shape, to_iso = spec
+    return F.when(text.rlike(shape), to_iso(text).try_cast("date"))
+
+
 def parse_date(c, formats: Sequence[str], trim: bool = True) -> Column:
     """First format that yields a valid calendar date, else NULL.
 
     Two-digit years (``yy``) fall in 2000-2099.  Invalid dates such as
-    31 February give NULL instead of an error.
+    31 February give NULL instead of an error.  The numeric formats
+    ``dd.MM.yy``, ``dd.MM.yyyy`` and ``yyyy-MM-dd`` are read from their
+    digits; other patterns use ``try_to_date``.
     """
     text = F.trim(_col(c)) if trim else _col(c)
-    return F.coalesce(*[F.try_to_date(text, f) for f in formats])
+    return F.coalesce(*[_parse_one(text, f) for f in formats])
 
 
 def date_format_of(c, formats: Sequence[str], unparsed: str = "unparsed",
@@ -33,7 +64,7 @@ def date_format_of(c, formats: Sequence[str], unparsed: str = "unparsed",
     text = F.trim(_col(c)) if trim else _col(c)
     expr = F.lit(unparsed)
     for f in reversed(list(formats)):
-        expr = F.when(F.try_to_date(text, f).isNotNull(),
+        expr = F.when(_parse_one(text, f).isNotNull(),
                       F.lit(f)).otherwise(expr)
     return expr
 

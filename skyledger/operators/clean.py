@@ -170,16 +170,61 @@ def fill_row_mean(df: DataFrame, cols) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), mean) for c in cols})
 
 
-def forward_fill(df: DataFrame, cols, order_by, by) -> DataFrame:
-    """Carry the last non-null value down within each ``by`` group in
-    ``order_by`` order; leading gaps stay NULL."""
+def forward_fill(df: DataFrame, cols, order_by, by=()) -> DataFrame:
+    """Carry the last non-null value down in ``order_by`` order, within each
+    ``by`` group or, with no groups, over the whole table; leading gaps stay
+    NULL.
+
+    Without groups the table is range-partitioned on the order key; each
+    range is filled on its own, and the last non-null value of every
+    earlier range (one row per range, broadcast) fills what is left at the
+    start of a range.  Rows that tie on the order key are filled in an
+    unspecified order.
+    """
     by = _cols(by)
-    if not by:
-        raise ValueError("forward_fill needs group keys")
-    w = (Window.partitionBy(*by).orderBy(*_cols(order_by))
+    cols = _cols(cols)
+    order = _cols(order_by)
+    if by:
+        w = (Window.partitionBy(*by).orderBy(*order)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return df.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in cols})
+    bucket = "_range_bucket"
+    ranged = df.repartitionByRange(*order).withColumn(bucket, F.spark_partition_id())
+    w = (Window.partitionBy(bucket).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return df.withColumns({c: F.last(c, ignorenulls=True).over(w)
-                           for c in _cols(cols)})
+    local = ranged.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in cols})
+    order_key = F.struct(*order)
+    tails = ranged.groupBy(bucket).agg(*[
+        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order_key)).alias(f"_tail_{c}")
+        for c in cols])
+    before = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carry = tails.select(bucket, *[F.last(f"_tail_{c}", ignorenulls=True).over(before)
+                                   .alias(f"_carry_{c}") for c in cols])
+    return (local.join(F.broadcast(carry), bucket, "left")
+                 .withColumns({c: F.coalesce(F.col(c), F.col(f"_carry_{c}")) for c in cols})
+                 .drop(bucket, *[f"_carry_{c}" for c in cols]))
+
+
+def override_from_lookup(df: DataFrame, key: str, col: str, lookup: DataFrame,
+                         keep_old_as: str | None = None,
+                         lookup_key: str | None = None,
+                         lookup_value: str | None = None) -> DataFrame:
+    """For keys found in ``lookup``, replace ``col`` with the looked-up value
+    and keep the old value in ``keep_old_as`` (NULL for other rows).
+
+    ``lookup`` holds one row per key; it is joined, not collected, so
+    Catalyst broadcasts it only when it is small.
+    """
+    lk = lookup_key or key
+    lv = lookup_value or col
+    lk_df = lookup.select(F.col(lk).alias("_lk"), F.col(lv).alias("_lv"),
+                          F.lit(True).alias("_hit"))
+    out = df.join(lk_df, df[key] == lk_df["_lk"], "left")
+    hit = F.coalesce(F.col("_hit"), F.lit(False))
+    if keep_old_as:
+        out = out.withColumn(keep_old_as, F.when(hit, F.col(col)))
+    return (out.withColumn(col, F.when(hit, F.col("_lv")).otherwise(F.col(col)))
+               .drop("_lk", "_lv", "_hit"))
 
 
 def repair_numeric_text(df: DataFrame, col: str, order_by, by,
@@ -191,25 +236,21 @@ def repair_numeric_text(df: DataFrame, col: str, order_by, by,
     return df.withColumn(col, F.col(col).cast(to_type))
 
 
-def day_calendar(df: DataFrame, date: str, by, first: str = "_first",
-                 last: str = "_last") -> DataFrame:
-    """Every calendar day between each group's first and last date."""
-    by = _cols(by)
-    span = df.groupBy(*by).agg(F.min(date).alias(first), F.max(date).alias(last))
-    return span.select(*by, F.explode(F.sequence(first, last)).alias(date))
-
-
-def missing_dates(df: DataFrame, date: str, by=(), strict_inside: bool = False
-                  ) -> DataFrame:
+def missing_dates(df: DataFrame, date: str, by=()) -> DataFrame:
     """Days absent between each group's first and last date.
 
-    The calendar per group is generated with ``sequence`` and the present
-    days are removed with an anti join on the group keys and date.
+    The distinct dates of each group are ordered and every gap to the next
+    present date is expanded with ``sequence``; no calendar is built and
+    anti-joined.  The window runs over distinct dates, so a group holds at
+    most one row per calendar day however many rows it has.
     """
     by = _cols(by)
-    present = df.select(*by, date).filter(F.col(date).isNotNull())
-    calendar = day_calendar(present, date, by)
-    return calendar.join(present.distinct(), on=by + [date], how="left_anti")
+    present = df.select(*by, date).filter(F.col(date).isNotNull()).distinct()
+    w = Window.partitionBy(*by).orderBy(date)
+    nxt = present.withColumn("_next", F.lead(date).over(w))
+    gaps = nxt.filter(F.datediff("_next", date) > 1)
+    return gaps.select(*by, F.explode(F.sequence(F.date_add(date, 1),
+                                                 F.date_sub("_next", 1))).alias(date))
 
 
 def fill_date_gaps(df: DataFrame, date: str, cols, by=(),

@@ -132,8 +132,7 @@ def traffic_outlier_report(spark: SparkSession, root: str, k: float = 2.0
 
 
 def _dated(spark: SparkSession, root: str) -> DataFrame:
-    return (with_report_date(movements(spark, root).repartition("counter_id"))
-            .filter(F.col("date").isNotNull()))
+    return with_report_date(movements(spark, root)).filter(F.col("date").isNotNull())
 
 
 def missing_movement_days(spark: SparkSession, root: str) -> DataFrame:

@@ -55,3 +55,23 @@ def test_dirtify_removes_tenth_days(spark, sf001):
     # every counter-month loses its first row, so the 1st of a month never survives
     # when the month's first row is the 1st
     assert firsts <= clean.filter(F.dayofmonth("date") == 1).count()
+
+
+def test_global_forward_fill_matches_grouped_fill(spark):
+    from skyledger.operators.clean import forward_fill
+    rows = [(i, None if i % 3 else float(i)) for i in range(1, 200)] + [(0, None)]
+    df = spark.createDataFrame(rows, "t int, v double").repartition(7)
+    got = {r.t: r.v for r in forward_fill(df, ["v"], "t").collect()}
+    last = None
+    for t in range(200):
+        v = dict(rows)[t]
+        last = v if v is not None else last
+        assert got[t] == last
+
+
+def test_override_from_lookup(spark):
+    from skyledger.operators.clean import override_from_lookup
+    df = spark.createDataFrame([(1, "8000 Town"), (2, "Land"), (3, None)], "id int, country string")
+    lk = spark.createDataFrame([(1, "Realm"), (3, "Isle")], "id int, country string")
+    got = sorted(tuple(r) for r in override_from_lookup(df, "id", "country", lk, "addressl3").collect())
+    assert got == [(1, "Realm", "8000 Town"), (2, "Land", None), (3, "Isle", None)]
