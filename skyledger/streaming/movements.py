@@ -39,28 +39,34 @@ def merge_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     spark = batch.sparkSession
     rows = (with_report_date(batch).filter(F.col("date").isNotNull())
             .select(*CURRENT_COLUMNS).withColumn("month", F.trunc("date", "month")))
-    # The months a batch touches are calendar months: a short list.
+    # The batch is read twice: once, narrowly, for the months it touches
+    # (calendar months, a short list), then for the merge.  Re-reading is
+    # cheaper than caching the batch.
     months = [r[0] for r in rows.select("month").distinct().collect()]
     if not months:
         return
     current_path = f"{out}/current"
-    merged = rows
     if _exists(spark, current_path):
         old = spark.read.parquet(current_path).filter(F.col("month").isin(months))
-        merged = merged.unionByName(old.select(*rows.columns))
-    merged = latest_per_key(merged, ["counter_id", "date"],
-                            ["loaded_at", "departures", "arrivals"])
-    # Materialise before replacing the partitions it was read from.
-    staging = f"{out}/_staging/batch={batch_id}"
-    merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).repartition("month").write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic")
-          .partitionBy("month").parquet(current_path))
+        merged = latest_per_key(rows.unionByName(old.select(*rows.columns)),
+                                ["counter_id", "date"], ["loaded_at", "departures", "arrivals"])
+        # Materialise before replacing the partitions it was read from.
+        staging = f"{out}/_staging/batch={batch_id}"
+        merged.write.mode("overwrite").parquet(staging)
+        merged = spark.read.parquet(staging)
+    else:
+        merged = latest_per_key(rows, ["counter_id", "date"],
+                                ["loaded_at", "departures", "arrivals"])
+    # Spread each month over several writers (by month and counter) so a
+    # month is never one task; adaptive execution merges small partitions.
+    (merged.repartition("month", "counter_id").write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic")
+           .partitionBy("month").parquet(current_path))
     touched = spark.read.parquet(current_path).filter(F.col("month").isin(months))
     totals = touched.groupBy("month", "airport_code", "date").agg(
         F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"),
         F.count(F.lit(1)).alias("counters"))
-    (totals.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (totals.repartition("month", "airport_code").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("month").parquet(f"{out}/totals"))
 
 
