@@ -193,6 +193,41 @@ def company_summary(spark: SparkSession, root: str) -> DataFrame:
                    environment.emissions_summary(spark, root))
 
 
+# -- wide forms ---------------------------------------------------------------
+#
+# Reports stay long by default; these pivot a chosen list of entities into
+# columns (one per entity), for a small, fixed set such as the companies of
+# a dashboard.  The list is required, so the schema is known up front.
+
+def flights_wide(monthly: DataFrame, company_ids, prefix: str = "flights_") -> DataFrame:
+    """Month-end rows with one flight column per listed company."""
+    ids = list(company_ids)
+    return pivot_wide(monthly, "month_end", "company_id", "flights", ids,
+                      [f"{prefix}{i}" for i in ids])
+
+
+def flights_by_year_wide(monthly: DataFrame, years, prefix: str = "flights_") -> DataFrame:
+    """One row per company with one flight total per listed year."""
+    from skyledger.operators.reshape import pivot_years
+    return pivot_years(monthly, "company_id", "month_end", "flights", list(years), prefix)
+
+
+def cases_wide(daily: DataFrame, countries, prefix: str = "new_cases_") -> DataFrame:
+    """Daily rows with one new-case column per listed country."""
+    names = list(countries)
+    return pivot_wide(daily, "date", "country", "new_cases", names,
+                      [f"{prefix}{i}" for i in range(len(names))])
+
+
+def close_wide(monthly_close: DataFrame, tickers, prefix: str = "close_") -> DataFrame:
+    """Month-end rows with one mean-close column per listed ticker; names
+    are made safe for SQL (``ABCD.XS`` becomes ``close_abcd_xs``)."""
+    import re
+    names = list(tickers)
+    cols = [prefix + re.sub(r"[^0-9a-z]+", "_", t.lower()).strip("_") for t in names]
+    return pivot_wide(monthly_close, "month_end", "ticker", "close", names, cols)
+
+
 # -- jobs ---------------------------------------------------------------------
 
 # Staged dataset -> table name.

@@ -42,3 +42,30 @@ def test_refresh_writes_all_tables(spark, sf001, tmp_path):
     again = {r.table_name: r.rows for r in
              reports.refresh(spark, sf001, str(tmp_path / "out")).collect()}
     assert again == counts
+
+
+@pytest.mark.parametrize("name", ["dirtify_monthly_traffic", "load_staged_tables"])
+def test_layers_match_sql(spark, sf001, name):
+    from skyledger.plans import sheets
+    fn = {"dirtify_monthly_traffic": sheets.dirtify_monthly_traffic,
+          "load_staged_tables": reports.load_staged_tables}[name]
+    assert_same(fn(spark, sf001), duck(sf001), statement(name))
+
+
+def test_wide_forms_round_trip(spark, sf001):
+    from skyledger.operators.reshape import melt
+    monthly = reports.monthly_flights(spark, sf001)
+    ids = sorted(r.company_id for r in monthly.select("company_id").distinct().collect())
+    wide = reports.flights_wide(monthly, ids)
+    back = (melt(wide, ["month_end"], [f"flights_{i}" for i in ids], "company", "flights")
+            .filter("flights IS NOT NULL"))
+    assert back.count() == monthly.count()
+    close = reports.close_wide(reports.prices.monthly_close(spark, sf001), ["HRBA.XS"])
+    assert close.columns == ["month_end", "close_hrba_xs"]
+
+
+def test_pivot_duplicates_are_an_error(spark):
+    from skyledger.operators.reshape import pivot_wide
+    df = spark.createDataFrame([(1, "a", 1.0), (1, "a", 2.0)], "i int, k string, v double")
+    with pytest.raises(Exception):
+        pivot_wide(df, "i", "k", "v", ["a"]).collect()
