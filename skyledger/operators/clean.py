@@ -28,11 +28,12 @@ def _cols(names) -> list[str]:
 def _join_stats(df: DataFrame, stats: DataFrame, by: list[str]) -> DataFrame:
     """Join per-group statistics back to the rows.
 
-    Without group keys the statistics are one row and are broadcast.
+    Without group keys the statistics are one row; each becomes a scalar
+    subquery, computed once and used as a constant.
     """
     if by:
         return df.join(stats, on=by, how="left")
-    return df.join(F.broadcast(stats), how="cross")
+    return df.select("*", *[stats.select(c).scalar().alias(c) for c in stats.columns])
 
 
 def dedup(df: DataFrame, cols=None) -> DataFrame:

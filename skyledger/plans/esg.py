@@ -70,16 +70,16 @@ def peer_ranking(rated: DataFrame) -> DataFrame:
 
     The rank is computed without a single-task window: names get a global
     position by score, the rank of a score is one more than its smallest
-    position, and ``peers`` is a one-row count broadcast to all rows.
+    position, and ``peers`` is a scalar subquery counting the names.
     """
     named = (rated.filter(F.col("esg_score").isNotNull() & F.col("airport").isNotNull())
                   .groupBy(F.trim("airport").alias("airport"))
                   .agg(F.min("esg_score").alias("esg_score")))
     placed = with_row_id(named, ["esg_score", "airport"], name="_pos")
     first = placed.groupBy("esg_score").agg((F.min("_pos") + 1).cast("int").alias("rank"))
-    total = named.agg(F.count(F.lit(1)).alias("peers"))
-    return (placed.join(first, "esg_score").crossJoin(F.broadcast(total))
-                  .select("airport", "esg_score", "rank", "peers"))
+    total = named.agg(F.count(F.lit(1))).scalar()
+    return (placed.join(first, "esg_score")
+                  .select("airport", "esg_score", "rank", total.alias("peers")))
 
 
 def esg_peer_ranking(spark: SparkSession, root: str) -> DataFrame:
