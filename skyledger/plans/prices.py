@@ -174,3 +174,17 @@ def split_quotes(raw: DataFrame, typed_path: str, quarantine_path: str) -> None:
                      *[to_number(c).alias(c) for c in PRICES], "volume"))
     write_dataset(typed, typed_path)
     write_dataset(checked.filter(F.col("reason").isNotNull()), quarantine_path)
+
+
+def close_volatility(prices_df: DataFrame) -> DataFrame:
+    return (prices_df.filter(F.col("date").isNotNull())
+                     .groupBy("ticker", F.last_day("date").alias("month_end"))
+                     .agg(F.count(F.lit(1)).alias("days"), F.min("close").alias("min_close"),
+                          F.max("close").alias("max_close"),
+                          F.stddev_samp("close").alias("sd_close")))
+
+
+def monthly_price_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker and month of the cleaned prices: trading days, lowest and
+    highest close and the sample standard deviation of the close."""
+    return close_volatility(clean_share_prices(spark, root))

@@ -108,3 +108,14 @@ def dirtify_facts(facts: DataFrame, spike_every: int = 40, spike: int = 5,
 
 def dirtify_monthly_traffic(spark: SparkSession, root: str) -> DataFrame:
     return dirtify_facts(sheet_facts(sheets(spark, root)))
+
+
+def category_totals(facts: DataFrame) -> DataFrame:
+    return facts.groupBy("company_name", "airport", "category",
+                         F.year("month").alias("year")).agg(F.sum("amount").alias("amount"))
+
+
+def sheet_category_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly sheet totals per company, airport label and category
+    (passengers, movements, freight, transfer and local passengers)."""
+    return category_totals(monthly_traffic_from_sheets(spark, root))

@@ -264,3 +264,16 @@ def daily_traffic_layers(spark: SparkSession, root: str) -> DataFrame:
     """Layer row counts, with the layers written under the checkpoint root."""
     from skyledger.session import scratch_path
     return traffic_layers(spark, root, scratch_path(spark, "daily_traffic_layers"))
+
+
+def imputed_share(clean: DataFrame) -> DataFrame:
+    return (clean.groupBy("counter_id", F.last_day("date").alias("month_end"))
+                 .agg(F.count(F.lit(1)).alias("days"),
+                      F.count_if("imputed").alias("imputed_days"))
+                 .withColumn("imputed_share", F.col("imputed_days") / F.col("days")))
+
+
+def imputed_share_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Per counter and month of the cleaned series: days, imputed days and
+    their share, to see where the stand-in counts carry a report."""
+    return imputed_share(clean_daily_traffic(spark, root))

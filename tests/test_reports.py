@@ -69,3 +69,13 @@ def test_pivot_duplicates_are_an_error(spark):
     df = spark.createDataFrame([(1, "a", 1.0), (1, "a", 2.0)], "i int, k string, v double")
     with pytest.raises(Exception):
         pivot_wide(df, "i", "k", "v", ["a"]).collect()
+
+
+@pytest.mark.parametrize("name", ["sheet_category_totals", "imputed_share_monthly",
+                                  "monthly_price_volatility"])
+def test_added_queries_match_sql(spark, sf001, name):
+    from skyledger.plans import prices, sheets
+    fn = {"sheet_category_totals": sheets.sheet_category_totals,
+          "imputed_share_monthly": traffic.imputed_share_monthly,
+          "monthly_price_volatility": prices.monthly_price_volatility}[name]
+    assert_same(fn(spark, sf001), duck(sf001), statement(name))
