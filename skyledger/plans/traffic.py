@@ -151,9 +151,13 @@ def fill_movement_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def series_coverage(spark: SparkSession, root: str) -> DataFrame:
-    """Per counter: span, days present and absent, repeated rows, blanks."""
-    return (_dated(spark, root).groupBy("counter_id").agg(
-        F.min("airport_code").alias("airport_code"),
+    """Per counter: span, days present and absent, repeated rows, blanks.
+
+    A counter belongs to one airport, so the airport is a grouping key:
+    that keeps the aggregate hash-based (a string minimum would force a
+    sort-based one).
+    """
+    return (_dated(spark, root).groupBy("counter_id", "airport_code").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
         F.count_distinct("date").alias("days_present"),
         F.count(F.lit(1)).alias("_rows"),
