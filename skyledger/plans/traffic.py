@@ -18,9 +18,8 @@ from skyledger.functions.dates import date_format_of, parse_date
 from skyledger.functions.numbers import to_whole_number
 from skyledger.functions.text import split_once
 from skyledger.operators.clean import (fill_date_gaps, fill_series_gaps,
-                                       flag_sigma_outliers, latest_per_key,
-                                       missing_dates, sigma_filter_series,
-                                       latest_per_key_sorted)
+                                       flag_sigma_outliers, missing_dates,
+                                       sigma_filter_series)
 from skyledger.operators.defects import (drop_every_nth, inject_nulls,
                                          scale_every_nth)
 from skyledger.operators.profile import column_stats
@@ -57,14 +56,6 @@ def repair_merged(df: DataFrame, merged: str = "merged") -> DataFrame:
     })
 
 
-def current_rows(df: DataFrame) -> DataFrame:
-    """One row per counter and date: the latest ``loaded_at`` wins; ties go
-    to larger departures, then larger arrivals (NULL lowest).  Exact
-    repeats collapse on the way."""
-    return latest_per_key(df, ["counter_id", "date"],
-                          ["loaded_at", "departures", "arrivals"])
-
-
 def clean_series(df: DataFrame, k: float = 2.0) -> DataFrame:
     """Outlier removal and gap filling of per-counter daily series.
 
@@ -85,18 +76,32 @@ def clean_series(df: DataFrame, k: float = 2.0) -> DataFrame:
                          "imputed")
 
 
-def clean_movements(raw: DataFrame, k: float = 2.0) -> DataFrame:
-    """Raw movement rows to gap-free daily series per counter.
+def current_movements(raw: DataFrame, columns) -> DataFrame:
+    """The current row per counter and date, with the date parsed.
 
-    Dates are parsed and fused cells split before the one shuffle by
-    ``counter_id``; everything after it stays inside the partition.
+    The rows are hash-partitioned by ``counter_id`` once, as read; dates
+    are parsed and fused cells split after the shuffle, once per row.  The
+    latest ``loaded_at`` wins (ties: larger departures, then arrivals, NULL
+    lowest).  Rows whose date does not parse are dropped after the window
+    through a flag, so the parse is not repeated below the shuffle.
     """
-    parsed = (repair_merged(with_report_date(raw))
-              .filter(F.col("date").isNotNull())
-              .select("airport_code", "counter_id", "date", "loaded_at", *COUNTS)
-              .repartition("counter_id"))
-    return clean_series(latest_per_key_sorted(
-        parsed, ["counter_id", "date"], ["loaded_at", "departures", "arrivals"]), k)
+    rows = (raw.select("airport_code", "counter_id", "report_date", "merged",
+                       "loaded_at", *COUNTS)
+               .repartition("counter_id"))
+    rows = with_report_date(rows).withColumn("_dated", F.col("date").isNotNull())
+    w = Window.partitionBy("counter_id", "date").orderBy(
+        *[F.col(c).desc_nulls_last() for c in ["loaded_at", "departures", "arrivals"]])
+    return (rows.withColumn("_rn", F.row_number().over(w))
+                .filter((F.col("_rn") == 1) & F.col("_dated"))
+                .select(*columns))
+
+
+def clean_movements(raw: DataFrame, k: float = 2.0) -> DataFrame:
+    """Raw movement rows to gap-free daily series per counter: fused cells
+    split, the current row per counter and day, then :func:`clean_series`."""
+    repaired = repair_merged(raw)
+    return clean_series(current_movements(
+        repaired, ["airport_code", "counter_id", "date", *COUNTS]), k)
 
 
 def clean_daily_traffic(spark: SparkSession, root: str) -> DataFrame:
@@ -188,9 +193,9 @@ def parse_movement_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_late_movements(spark: SparkSession, root: str) -> DataFrame:
     """The current row per counter and day after all loads so far."""
-    rows = _dated(spark, root).select("airport_code", "counter_id", "date",
-                                      "departures", "arrivals", "merged", "loaded_at")
-    return current_rows(rows)
+    return current_movements(movements(spark, root),
+                             ["airport_code", "counter_id", "date", "departures",
+                              "arrivals", "merged", "loaded_at"])
 
 
 def airport_daily_totals(spark: SparkSession, root: str) -> DataFrame:
