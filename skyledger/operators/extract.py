@@ -223,3 +223,34 @@ def records_from_elements(elements: DataFrame, fields: dict[str, tuple],
     chooser = F.min_by if pick == "first" else F.max_by
     return (keyed.groupBy("page_id").pivot("_field", list(fields))
                  .agg(chooser("text", "pos")))
+
+
+def extract_record(pages: DataFrame, fields: dict[str, tuple],
+                   keep: Sequence[str] = ("page_id",)) -> tuple[DataFrame, DataFrame]:
+    """One record per page from the first element of each field.
+
+    ``fields`` maps a column name to ``(tag, class)``.  Returns the
+    accepted records and the rejected pages (any field absent), each with
+    the ``keep`` columns of the page.
+    """
+    elements = extract_elements(pages.select("page_id", "html"), list(fields.values()))
+    elements = elements.withColumn("text", F.trim("text"))
+    rec = records_from_elements(elements, fields)
+    out = pages.select(*keep).join(rec, "page_id", "left")
+    missing = F.lit(False)
+    for name in fields:
+        missing = missing | F.col(name).isNull()
+    out = out.withColumn("rejected", missing)
+    return out.filter(~F.col("rejected")).drop("rejected"), out.filter(F.col("rejected"))
+
+
+def extract_matches(pages: DataFrame, tag: str | None, css_class: str,
+                    pick: str = "all", name: str = "value") -> DataFrame:
+    """Text of the elements with a tag and exact class: all of them in
+    document order (``pos``), or only the ``first`` or ``last`` per page."""
+    elements = (extract_elements(pages.select("page_id", "html"), [(tag, css_class)])
+                .select("page_id", "pos", F.trim("text").alias(name)))
+    if pick == "all":
+        return elements
+    chooser = F.min_by if pick == "first" else F.max_by
+    return elements.groupBy("page_id").agg(chooser(name, "pos").alias(name))

@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Stored pages are parsed in Arrow batches; keep a batch of pages small.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 

@@ -104,3 +104,15 @@ def test_name_mismatches(spark):
     comps = spark.createDataFrame([("Alpha Air AG",), ("alpha-air ag",)], "company_name string")
     got = sorted(tuple(r) for r in esg.name_mismatches(rated, comps).collect())
     assert got == [("Alpha Air A.G.", "Alpha Air AG"), ("Nobody", None)]
+
+
+def test_generic_record_and_matches(spark):
+    from skyledger.operators.extract import extract_matches, extract_record
+    fields = {"name": ("h1", "co-name"), "phone": ("a", "co-phone")}
+    ok, rejected = extract_record(pages(spark).filter("kind = 'profile'"), fields)
+    assert [(r.page_id, r.name) for r in ok.collect()] == [(3, "Alpha Air AG")]
+    assert [r.page_id for r in rejected.collect()] == [4]
+    last = extract_matches(pages(spark), "h2", "esg-title", pick="last").collect()
+    assert [(r.page_id, r.value) for r in last] == [(5, "Alpha Air AG")]
+    every = extract_matches(pages(spark), "h2", "esg-title").orderBy("pos").collect()
+    assert [r.value for r in every] == ["Old Name", "Alpha Air AG"]
