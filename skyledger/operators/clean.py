@@ -246,7 +246,9 @@ def missing_dates(df: DataFrame, date: str, by=()) -> DataFrame:
     most one row per calendar day however many rows it has.
     """
     by = _cols(by)
-    present = df.select(*by, date).filter(F.col(date).isNotNull()).distinct()
+    # NULL dates need no filter: their distance to the next date is NULL,
+    # so they open no gap.
+    present = df.select(*by, date).distinct()
     w = Window.partitionBy(*by).orderBy(date)
     nxt = present.withColumn("_next", F.lead(date).over(w))
     gaps = nxt.filter(F.datediff("_next", date) > 1)

@@ -136,19 +136,24 @@ def traffic_outlier_report(spark: SparkSession, root: str, k: float = 2.0
             .select("counter_id", "report_date", "departures", "arrivals", "reason"))
 
 
-def _dated(spark: SparkSession, root: str) -> DataFrame:
-    return with_report_date(movements(spark, root)).filter(F.col("date").isNotNull())
+def _dated_by_counter(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows hash-partitioned by counter, with the date parsed after the
+    shuffle (NULL where it does not parse; callers ignore those rows)."""
+    return with_report_date(movements(spark, root)
+                            .select("counter_id", "report_date", *COUNTS)
+                            .repartition("counter_id"))
 
 
 def missing_movement_days(spark: SparkSession, root: str) -> DataFrame:
     """Days with no row strictly inside each counter's first and last date."""
-    return missing_dates(_dated(spark, root), "date", by="counter_id")
+    return missing_dates(_dated_by_counter(spark, root), "date", by="counter_id")
 
 
 def fill_movement_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Absent days of complete rows, with the counter's rounded monthly
-    means as stand-in counts (no outlier removal)."""
-    rows = (_dated(spark, root)
+    means as stand-in counts (no outlier removal).  Rows whose date does
+    not parse open no gap and are not returned."""
+    rows = (_dated_by_counter(spark, root)
             .filter(F.col("departures").isNotNull() & F.col("arrivals").isNotNull())
             .select("counter_id", "date", *COUNTS))
     filled = fill_date_gaps(rows, "date", COUNTS, by="counter_id", flag="_added")
@@ -158,22 +163,30 @@ def fill_movement_gaps(spark: SparkSession, root: str) -> DataFrame:
 def series_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per counter: span, days present and absent, repeated rows, blanks.
 
-    A counter belongs to one airport, so the airport is a grouping key:
-    that keeps the aggregate hash-based (a string minimum would force a
-    sort-based one).
+    Pre-aggregating before the shuffle would not shrink the data (there is
+    about one row per counter and day), so the rows are hash-partitioned by
+    ``counter_id`` as read and everything, date parsing included, runs
+    after the shuffle.  Rows whose date does not parse are left out through
+    conditional aggregates.  A counter belongs to one airport, so the
+    airport is a grouping key.
     """
-    return (_dated(spark, root).groupBy("counter_id", "airport_code").agg(
+    rows = with_report_date(movements(spark, root)
+                            .select("airport_code", "counter_id", "report_date", *COUNTS)
+                            .repartition("counter_id"))
+    dated = F.col("date").isNotNull()
+    out = rows.groupBy("counter_id", "airport_code").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
         F.count_distinct("date").alias("days_present"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_if(F.col("departures").isNull()).alias("null_departures"),
-        F.count_if(F.col("arrivals").isNull()).alias("null_arrivals"))
-        .select("counter_id", "airport_code", "first_date", "last_date",
-                "days_present",
-                (F.datediff("last_date", "first_date") + 1
-                 - F.col("days_present")).cast("bigint").alias("days_absent"),
-                (F.col("_rows") - F.col("days_present")).alias("extra_rows"),
-                "null_departures", "null_arrivals"))
+        F.count_if(dated).alias("_rows"),
+        F.count_if(dated & F.col("departures").isNull()).alias("null_departures"),
+        F.count_if(dated & F.col("arrivals").isNull()).alias("null_arrivals"))
+    return (out.filter(F.col("_rows") > 0)
+               .select("counter_id", "airport_code", "first_date", "last_date",
+                       "days_present",
+                       (F.datediff("last_date", "first_date") + 1
+                        - F.col("days_present")).cast("bigint").alias("days_absent"),
+                       (F.col("_rows") - F.col("days_present")).alias("extra_rows"),
+                       "null_departures", "null_arrivals"))
 
 
 def movement_column_stats(spark: SparkSession, root: str) -> DataFrame:
