@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.clean import latest_per_key
+from skyledger.operators.clean import latest_per_key_sorted
 from skyledger.plans.traffic import with_report_date
 from skyledger.sources.tables import RAW_SCHEMAS, table_path
 
@@ -46,17 +46,17 @@ def merge_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     if not months:
         return
     current_path = f"{out}/current"
+    keys, order = ["counter_id", "date"], ["loaded_at", "departures", "arrivals"]
     if _exists(spark, current_path):
         old = spark.read.parquet(current_path).filter(F.col("month").isin(months))
-        merged = latest_per_key(rows.unionByName(old.select(*rows.columns)),
-                                ["counter_id", "date"], ["loaded_at", "departures", "arrivals"])
+        merged = latest_per_key_sorted(
+            rows.unionByName(old.select(*rows.columns)).repartition("counter_id"), keys, order)
         # Materialise before replacing the partitions it was read from.
         staging = f"{out}/_staging/batch={batch_id}"
         merged.write.mode("overwrite").parquet(staging)
         merged = spark.read.parquet(staging)
     else:
-        merged = latest_per_key(rows, ["counter_id", "date"],
-                                ["loaded_at", "departures", "arrivals"])
+        merged = latest_per_key_sorted(rows.repartition("counter_id"), keys, order)
     # Spread each month over several writers (by month and counter) so a
     # month is never one task; adaptive execution merges small partitions.
     (merged.repartition("month", "counter_id").write.mode("overwrite")
