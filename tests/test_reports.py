@@ -79,3 +79,8 @@ def test_added_queries_match_sql(spark, sf001, name):
           "imputed_share_monthly": traffic.imputed_share_monthly,
           "monthly_price_volatility": prices.monthly_price_volatility}[name]
     assert_same(fn(spark, sf001), duck(sf001), statement(name))
+
+
+def test_traffic_layers_match_sql(spark, sf001, tmp_path):
+    got = traffic.traffic_layers(spark, sf001, str(tmp_path / "layers"))
+    assert_same(got, duck(sf001), statement("daily_traffic_layers"))
