@@ -35,38 +35,42 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def merge_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Fold one micro-batch into the current rows and the daily totals."""
+    """Fold one micro-batch into the current rows and the daily totals.
+
+    Only the months a batch touches are read back and rewritten; they are
+    selected with a semi join on the month partition column (dynamic
+    partition pruning), so nothing is collected to the driver.
+    """
     spark = batch.sparkSession
     rows = (with_report_date(batch).filter(F.col("date").isNotNull())
             .select(*CURRENT_COLUMNS).withColumn("month", F.trunc("date", "month")))
-    # The batch is read twice: once, narrowly, for the months it touches
-    # (calendar months, a short list), then for the merge.  Re-reading is
-    # cheaper than caching the batch.
-    months = [r[0] for r in rows.select("month").distinct().collect()]
-    if not months:
-        return
     current_path = f"{out}/current"
     keys, order = ["counter_id", "date"], ["loaded_at", "departures", "arrivals"]
-    if _exists(spark, current_path):
-        old = spark.read.parquet(current_path).filter(F.col("month").isin(months))
+    first = not _exists(spark, current_path)
+    if first:
+        merged = latest_per_key_sorted(rows.repartition("counter_id"), keys, order)
+    else:
+        touched = rows.select("month").distinct()
+        old = spark.read.parquet(current_path).join(touched, "month", "left_semi")
         merged = latest_per_key_sorted(
             rows.unionByName(old.select(*rows.columns)).repartition("counter_id"), keys, order)
         # Materialise before replacing the partitions it was read from.
         staging = f"{out}/_staging/batch={batch_id}"
         merged.write.mode("overwrite").parquet(staging)
         merged = spark.read.parquet(staging)
-    else:
-        merged = latest_per_key_sorted(rows.repartition("counter_id"), keys, order)
     # Spread each month over several writers (by month and counter) so a
     # month is never one task; adaptive execution merges small partitions.
     (merged.repartition("month", "counter_id").write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy("month").parquet(current_path))
-    touched = spark.read.parquet(current_path).filter(F.col("month").isin(months))
-    totals = touched.groupBy("month", "airport_code", "date").agg(
+    current = spark.read.parquet(current_path)
+    if not first:
+        current = current.join(merged.select("month").distinct(), "month", "left_semi")
+    totals = current.groupBy("month", "airport_code", "date").agg(
         F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"),
         F.count(F.lit(1)).alias("counters"))
-    (totals.repartition("month", "airport_code").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (totals.repartition("month", "airport_code").write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic")
            .partitionBy("month").parquet(f"{out}/totals"))
 
 
