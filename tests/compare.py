@@ -17,7 +17,8 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    # Double columns of the raw layer: NaN is read as NULL, like the Spark side.
+    # The Spark side reads NaN in double columns as NULL; statements that
+    # touch such columns say so with nullif(..., 'NaN').
     return con
 
 
