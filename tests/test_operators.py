@@ -46,10 +46,10 @@ def test_digits_only(spark):
 
 
 def test_recode_with_default(spark):
-    df = spark.createDataFrame([("Vienna",), ("Zurich",), ("Basel",)], "a string")
-    got = [r[0] for r in df.select(text.recode("a", {"Vienna": "VIE"}, default="ZRH",
+    df = spark.createDataFrame([("Harbora",), ("Velun",), ("Dorsa",)], "a string")
+    got = [r[0] for r in df.select(text.recode("a", {"Harbora": "HRB"}, default="OTH",
                                                 keep_others=False)).collect()]
-    assert got == ["VIE", "ZRH", "ZRH"]
+    assert got == ["HRB", "OTH", "OTH"]
 
 
 def test_round_half_even(spark):
