@@ -334,6 +334,28 @@ def sigma_filter_series(df: DataFrame, cols, k: float = 2.0, by=()) -> DataFrame
     return df
 
 
+def flag_sigma_outliers_series(df: DataFrame, cols, k: float = 2.0, by=(),
+                               reason: str = "reason") -> DataFrame:
+    """Same marks as :func:`flag_sigma_outliers`, computed with windows per
+    series; statistics of a pass cover only the rows still unmarked."""
+    by = _cols(by)
+    w = Window.partitionBy(*by)
+    out = df.withColumn(reason, F.lit(None).cast("string"))
+    for c in _cols(cols):
+        v = F.col(c)
+        out = out.withColumn(reason, F.when(F.col(reason).isNotNull(), F.col(reason))
+                             .when(v.isNull(), F.lit(f"{c}_missing"))
+                             .when(v <= 0, F.lit(f"{c}_not_positive")))
+        live = F.when(F.col(reason).isNull(), v)
+        out = (out.withColumn("_bound", F.avg(live).over(w)
+                              + F.lit(k) * F.stddev_samp(live).over(w))
+                  .withColumn(reason, F.when(F.col(reason).isNotNull(), F.col(reason))
+                              .when(~F.coalesce(v < F.col("_bound"), F.lit(False)),
+                                    F.lit(f"{c}_high")))
+                  .drop("_bound"))
+    return out
+
+
 def fill_series_gaps(df: DataFrame, date: str, cols, by, flag: str = "imputed",
                      cast: str = "bigint") -> DataFrame:
     """Same result as :func:`fill_date_gaps` for one-row-per-day series.

@@ -18,7 +18,7 @@ from skyledger.functions.dates import date_format_of, parse_date
 from skyledger.functions.numbers import to_whole_number
 from skyledger.functions.text import split_once
 from skyledger.operators.clean import (fill_date_gaps, fill_series_gaps,
-                                       flag_sigma_outliers, missing_dates,
+                                       flag_sigma_outliers_series, missing_dates,
                                        sigma_filter_series)
 from skyledger.operators.defects import (drop_every_nth, inject_nulls,
                                          scale_every_nth)
@@ -121,8 +121,8 @@ def sigma_filter_movements(spark: SparkSession, root: str, k: float = 2.0
                            ) -> DataFrame:
     """Raw rows that pass the two-sigma rule per counter, departures first."""
     raw = movements(spark, root)
-    return (flag_sigma_outliers(raw.repartition("counter_id"), COUNTS, k=k,
-                                by="counter_id", reason="_why")
+    return (flag_sigma_outliers_series(raw.repartition("counter_id"), COUNTS, k=k,
+                                       by="counter_id", reason="_why")
             .filter(F.col("_why").isNull()).select(*raw.columns))
 
 
@@ -130,8 +130,8 @@ def traffic_outlier_report(spark: SparkSession, root: str, k: float = 2.0
                            ) -> DataFrame:
     """Raw rows the two-sigma rule removes, with the first failing test."""
     raw = movements(spark, root)
-    return (flag_sigma_outliers(raw.repartition("counter_id"), COUNTS, k=k,
-                                by="counter_id", reason="reason")
+    return (flag_sigma_outliers_series(raw.repartition("counter_id"), COUNTS, k=k,
+                                       by="counter_id", reason="reason")
             .filter(F.col("reason").isNotNull())
             .select("counter_id", "report_date", "departures", "arrivals", "reason"))
 

@@ -71,3 +71,13 @@ def test_forward_fill_is_idempotent_and_matches_model(spark, values):
         model.append(last)
     assert [r.v for r in once.orderBy("t").collect()] == model
     assert [r.v for r in twice.orderBy("t").collect()] == model
+
+
+@SLOW
+@given(series)
+def test_outlier_reasons_window_and_join_agree(spark, rows):
+    df = spark.createDataFrame([(k, d, v, (v or 0) % 7) for k, d, v in rows],
+                               "k int, d int, v long, w long")
+    a = clean.flag_sigma_outliers_series(df, ["v", "w"], by="k")
+    b = clean.flag_sigma_outliers(df, ["v", "w"], by="k")
+    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
