@@ -10,8 +10,10 @@ REPORTS = ["monthly_flights", "annual_flights", "sheet_vs_daily_coverage", "traf
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_reports_match_sql(spark, sf001, name):
-    assert_same(getattr(reports, name)(spark, sf001), duck(sf001), statement(name))
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_reports_match_sql(spark, request, name, which):
+    root = request.getfixturevalue(which)
+    assert_same(getattr(reports, name)(spark, root), duck(root), statement(name))
 
 
 @pytest.mark.parametrize("name", ["clean_company_profiles", "dirtify_company_profiles"])
@@ -22,8 +24,10 @@ def test_companies_match_sql(spark, request, name, which):
 
 
 @pytest.mark.parametrize("name", ["airport_daily_totals", "dirtify_daily_traffic"])
-def test_traffic_derived_match_sql(spark, sf001, name):
-    assert_same(getattr(traffic, name)(spark, sf001), duck(sf001), statement(name))
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_traffic_derived_match_sql(spark, request, name, which):
+    root = request.getfixturevalue(which)
+    assert_same(getattr(traffic, name)(spark, root), duck(root), statement(name))
 
 
 def test_summary_has_one_row_per_priced_company(spark, sf001):
