@@ -76,18 +76,21 @@ def clean_series(df: DataFrame, k: float = 2.0) -> DataFrame:
                          "imputed")
 
 
-def current_movements(raw: DataFrame, columns) -> DataFrame:
+def current_movements(raw: DataFrame, columns, repair: bool = False) -> DataFrame:
     """The current row per counter and date, with the date parsed.
 
     The rows are hash-partitioned by ``counter_id`` once, as read; dates
-    are parsed and fused cells split after the shuffle, once per row.  The
-    latest ``loaded_at`` wins (ties: larger departures, then arrivals, NULL
-    lowest).  Rows whose date does not parse are dropped after the window
-    through a flag, so the parse is not repeated below the shuffle.
+    are parsed (and, with ``repair``, fused cells split) after the shuffle,
+    once per row.  The latest ``loaded_at`` wins (ties: larger departures,
+    then arrivals, NULL lowest).  Rows whose date does not parse are
+    dropped after the window through a flag, so the parse is not repeated
+    below the shuffle.
     """
     rows = (raw.select("airport_code", "counter_id", "report_date", "merged",
                        "loaded_at", *COUNTS)
                .repartition("counter_id"))
+    if repair:
+        rows = repair_merged(rows)
     rows = with_report_date(rows).withColumn("_dated", F.col("date").isNotNull())
     w = Window.partitionBy("counter_id", "date").orderBy(
         *[F.col(c).desc_nulls_last() for c in ["loaded_at", "departures", "arrivals"]])
@@ -99,9 +102,8 @@ def current_movements(raw: DataFrame, columns) -> DataFrame:
 def clean_movements(raw: DataFrame, k: float = 2.0) -> DataFrame:
     """Raw movement rows to gap-free daily series per counter: fused cells
     split, the current row per counter and day, then :func:`clean_series`."""
-    repaired = repair_merged(raw)
     return clean_series(current_movements(
-        repaired, ["airport_code", "counter_id", "date", *COUNTS]), k)
+        raw, ["airport_code", "counter_id", "date", *COUNTS], repair=True), k)
 
 
 def clean_daily_traffic(spark: SparkSession, root: str) -> DataFrame:
