@@ -293,8 +293,12 @@ def refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
     counts = [spark.read.parquet(f"{out}/reports/{n}").select(
                   F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("rows"))
               for n in ["agg_airport_summary", "agg_share_price", "agg_covid", "agg_flights"]]
+    from skyledger.plans import jobs
+    side = [jobs.write_esg_table(spark, root, f"{out}/staged"),
+            jobs.write_profile_records(spark, root, f"{out}/pages"),
+            jobs.write_outlier_side_table(spark, root, f"{out}/side")]
     result = staged
-    for c in counts:
+    for c in counts + side:
         result = result.unionByName(c)
     return result
 

@@ -35,3 +35,21 @@ def test_traffic_layers(spark, sf0001, tmp_path):
     # restaging removes the injected spikes: no departures above the source maximum
     top = src.agg(F.max("departures")).first()[0]
     assert stage.agg(F.max("departures")).first()[0] <= top
+
+
+def test_company_layers(spark, odd, tmp_path):
+    from skyledger.plans import jobs
+    counts = {r.table_name: r.rows for r in
+              jobs.write_company_layers(spark, odd, str(tmp_path / "co")).collect()}
+    src = companies.clean_company_profiles(spark, odd)
+    assert counts["dirty"] == counts["src"] + src.agg(F.min("company_id")).join(
+        src, src["company_id"] == F.col("min(company_id)")).count()
+    assert counts["stage"] == src.dropDuplicates().count()
+
+
+def test_profile_records_split(spark, sf001, tmp_path):
+    from skyledger.plans import jobs
+    counts = {r.table_name: r.rows for r in
+              jobs.write_profile_records(spark, sf001, str(tmp_path / "p")).collect()}
+    recs = companies.extract_profile_records(spark, sf001)
+    assert counts["profile_records"] + counts["rejected_pages"] == recs.count()
