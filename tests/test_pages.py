@@ -116,3 +116,13 @@ def test_generic_record_and_matches(spark):
     assert [(r.page_id, r.value) for r in last] == [(5, "Alpha Air AG")]
     every = extract_matches(pages(spark), "h2", "esg-title").orderBy("pos").collect()
     assert [r.value for r in every] == ["Old Name", "Alpha Air AG"]
+
+
+@pytest.mark.parametrize("name", ["extract_esg_fields", "esg_ratings", "esg_peer_ranking",
+                                  "esg_name_mismatches"])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_esg_queries_match_sql(spark, request, name, which):
+    from compare import assert_same, duck
+    from skyledger.plans.sql import statement
+    root = request.getfixturevalue(which)
+    assert_same(getattr(esg, name)(spark, root), duck(root), statement(name))

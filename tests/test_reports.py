@@ -90,3 +90,9 @@ def test_added_queries_match_sql(spark, sf001, name):
 def test_traffic_layers_match_sql(spark, sf001, tmp_path):
     got = traffic.traffic_layers(spark, sf001, str(tmp_path / "layers"))
     assert_same(got, duck(sf001), statement("daily_traffic_layers"))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_company_summary_matches_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(reports.company_summary(spark, root), duck(root), statement("company_summary"))
