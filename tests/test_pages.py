@@ -126,3 +126,14 @@ def test_esg_queries_match_sql(spark, request, name, which):
     from skyledger.plans.sql import statement
     root = request.getfixturevalue(which)
     assert_same(getattr(esg, name)(spark, root), duck(root), statement(name))
+
+
+@pytest.mark.parametrize("name", ["extract_page_tables", "search_symbols",
+                                  "extract_profile_records", "company_directory",
+                                  "profile_layers_roundtrip"])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_page_queries_match_sql(spark, request, name, which):
+    from compare import assert_same, duck
+    from skyledger.plans.sql import statement
+    root = request.getfixturevalue(which)
+    assert_same(getattr(companies, name)(spark, root), duck(root), statement(name))
