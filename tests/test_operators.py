@@ -140,3 +140,38 @@ def test_union_by_position_and_append(spark):
 def test_take_rows_offset(spark):
     df = spark.range(10)
     assert [r.id for r in relational.take_rows(df, ["id"], n=3, offset=2).collect()] == [2, 3, 4]
+
+
+def test_parse_date_formats(spark):
+    df = spark.createDataFrame([("Aug 30, 2021",), ("03.04.2020",), ("2019-02-28",), ("x",), (None,)],
+                               "s string")
+    got = [r[0] for r in df.select(dates.parse_date(
+        "s", ["MMM dd, yyyy", "dd.MM.yyyy", "yyyy-MM-dd"])).collect()]
+    assert got == [dt.date(2021, 8, 30), dt.date(2020, 4, 3), dt.date(2019, 2, 28), None, None]
+
+
+def test_date_format_names(spark):
+    df = spark.createDataFrame([(" 05.06.19 ",), ("2021-01-02",), ("31.02.21",)], "s string")
+    got = [r[0] for r in df.select(dates.date_format_of("s", ["dd.MM.yy", "yyyy-MM-dd"])).collect()]
+    assert got == ["dd.MM.yy", "yyyy-MM-dd", "unparsed"]
+
+
+def test_to_number_and_whole_numbers(spark):
+    df = spark.createDataFrame([("1,234.5",), (" 7 ",), ("-",), ("",), ("NaN",), ("12.0",)], "s string")
+    r = df.select(numbers.to_number("s", strip_thousands=True).alias("d"),
+                  numbers.to_whole_number("s").alias("w")).collect()
+    assert [x.d for x in r] == [1234.5, 7.0, None, None, None, 12.0]
+    assert [x.w for x in r] == [None, 7, None, None, None, None]
+
+
+def test_row_mean_and_total(spark):
+    df = spark.createDataFrame([(1.0, None, 3.0), (None, None, None)], "a double, b double, c double")
+    r = df.select(numbers.row_mean(["a", "b", "c"]).alias("m"),
+                  numbers.row_total(["a", "c"]).alias("t")).collect()
+    assert (r[0].m, r[0].t, r[1].m, r[1].t) == (2.0, 4.0, None, None)
+
+
+def test_unknown_month_name_is_null_when_not_strict(spark):
+    df = spark.createDataFrame([("Jan", 2020), ("Dezember", 2020)], "m string, y int")
+    got = [r[0] for r in df.select(dates.month_name_to_date("m", "y", strict=False)).collect()]
+    assert got == [None, dt.date(2020, 12, 1)]

@@ -96,3 +96,8 @@ def test_traffic_layers_match_sql(spark, sf001, tmp_path):
 def test_company_summary_matches_sql(spark, request, which):
     root = request.getfixturevalue(which)
     assert_same(reports.company_summary(spark, root), duck(root), statement("company_summary"))
+
+
+def test_refresh_counts_match_sql(spark, sf001, tmp_path):
+    got = reports.refresh(spark, sf001, str(tmp_path / "out"))
+    assert_same(got, duck(sf001), statement("refresh_reports"))
