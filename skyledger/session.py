@@ -21,6 +21,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Checkpoints cut the lineage of the streaming merge; let Spark remove
+    # them once they are no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Stored pages are parsed in Arrow batches; keep a batch of pages small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.clean import latest_per_key_sorted
 from skyledger.plans.traffic import with_report_date
+from skyledger.session import checkpoint_root
 from skyledger.sources.tables import RAW_SCHEMAS, table_path
 
 CURRENT_COLUMNS = ["airport_code", "counter_id", "date", "departures", "arrivals",
@@ -54,10 +55,10 @@ def merge_batch(batch: DataFrame, batch_id: int, out: str) -> None:
         old = spark.read.parquet(current_path).join(touched, "month", "left_semi")
         merged = latest_per_key_sorted(
             rows.unionByName(old.select(*rows.columns)).repartition("counter_id"), keys, order)
-        # Materialise before replacing the partitions it was read from.
-        staging = f"{out}/_staging/batch={batch_id}"
-        merged.write.mode("overwrite").parquet(staging)
-        merged = spark.read.parquet(staging)
+        # Cut the lineage (a reliable checkpoint in spark.checkpoint.dir)
+        # before replacing the partitions the merge read from.
+        checkpoint_root(spark)
+        merged = merged.checkpoint(eager=True)
     # Spread each month over several writers (by month and counter) so a
     # month is never one task; adaptive execution merges small partitions.
     (merged.repartition("month", "counter_id").write.mode("overwrite")
