@@ -1,12 +1,15 @@
 """Daily movement counters: repair, dedup, outlier removal and gap filling.
 
 Raw rows come from monthly report pages: one row per counter and day, with
-text dates, fused cells, repeats, restatements and late arrivals.  All work
-is keyed by ``counter_id`` (one daily series; bounded by the number of
-days).  The cleaning pipeline hash-partitions the rows by ``counter_id``
-once; the per-counter aggregates, joins and the calendar anti join that
-follow all keep that partitioning, so the whole pipeline shuffles the big
-table a single time.
+text dates, fused cells, repeats, restatements and late arrivals.  Work is
+keyed by ``counter_id``: a counter is one daily series, so after dedup it
+holds at most one row per calendar day however large the table grows.  The
+cleaning pipeline hash-partitions the raw rows by ``counter_id`` once;
+dates are parsed and fused cells split after that shuffle, and the dedup,
+both two-sigma passes and the gap filling are windows over the same
+partitioning, so the big table is shuffled a single time.  Anything keyed
+by airport (one airport may hold a large share of the rows) is a grouped
+aggregate with partial aggregation instead.
 """
 
 from __future__ import annotations
