@@ -285,7 +285,9 @@ def refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
     monthly = spark.read.parquet(f"{out}/reports/agg_flights")
     price_rows = read("share_prices")
     write_dataset(prices.monthly_mean_close(price_rows), f"{out}/reports/agg_share_price")
-    ratings = esg.esg_ratings(spark, root)
+    from skyledger.plans import jobs
+    esg_counts = jobs.write_esg_table(spark, root, f"{out}/staged")
+    ratings = read("esg_ratings")
     report = summary(read("airport"), ratings, prices.close_stats(price_rows),
                      cases.yearly_cases(daily), flights_by_year(monthly),
                      environment.co2_totals(environment.scope_rows(read("airport_env_ind"), sites)))
@@ -293,8 +295,7 @@ def refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
     counts = [spark.read.parquet(f"{out}/reports/{n}").select(
                   F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("rows"))
               for n in ["agg_airport_summary", "agg_share_price", "agg_covid", "agg_flights"]]
-    from skyledger.plans import jobs
-    side = [jobs.write_esg_table(spark, root, f"{out}/staged"),
+    side = [esg_counts,
             jobs.write_profile_records(spark, root, f"{out}/pages"),
             jobs.write_outlier_side_table(spark, root, f"{out}/side")]
     result = staged
