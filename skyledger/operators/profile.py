@@ -69,14 +69,34 @@ def null_counts_by_group(df: DataFrame, by, cols) -> DataFrame:
     return df.groupBy(*_cols(by)).agg(*aggs)
 
 
-def duplicate_rows(df: DataFrame) -> DataFrame:
+def duplicate_rows(df: DataFrame, salt_buckets: int = 16) -> DataFrame:
     """Every extra copy of a fully repeated row: a row seen k times comes
-    back k - 1 times.  NULL equals NULL."""
+    back k - 1 times.  NULL equals NULL.
+
+    Copies are counted per row and salt bucket (a hash of each row's
+    position), so even a row repeated across a large share of the table is
+    counted by many tasks.  One copy is held back in the row's first bucket,
+    and the remaining copies are generated per bucket after a join on the
+    row and its bucket, so no single task emits all copies of a hot row.
+    """
     cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k"))
-    return (counted.filter(F.col("_k") > 1)
-                   .withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("_k"))))
-                   .select(*cols))
+    salted = df.withColumn("_s", F.pmod(F.xxhash64(F.monotonically_increasing_id()),
+                                        F.lit(salt_buckets)))
+    counts = salted.groupBy(*cols, "_s").agg(F.count(F.lit(1)).alias("_k"))
+    totals = (counts.groupBy(*cols).agg(F.sum("_k").alias("_total"), F.min("_s").alias("_first"))
+                    .filter(F.col("_total") > 1))
+    # One row per duplicated row and bucket, so the join below is keyed by
+    # bucket as well and a hot row's buckets meet in different tasks.
+    spread = totals.select(*[F.col(c).alias(f"_r_{c}") for c in cols], "_first",
+                           F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("_rs"))
+    cond = counts["_s"] == spread["_rs"]
+    for c in cols:
+        cond = cond & counts[c].eqNullSafe(spread[f"_r_{c}"])
+    joined = counts.join(spread, cond, "inner")
+    copies = F.col("_k") - F.when(F.col("_s") == F.col("_first"), 1).otherwise(0)
+    return (joined.withColumn("_copies", copies).filter(F.col("_copies") > 0)
+                  .withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+                  .select(*[counts[c] for c in cols]))
 
 
 def value_counts(df: DataFrame, col: str, value: str = "value",

@@ -175,3 +175,11 @@ def test_unknown_month_name_is_null_when_not_strict(spark):
     df = spark.createDataFrame([("Jan", 2020), ("Dezember", 2020)], "m string, y int")
     got = [r[0] for r in df.select(dates.month_name_to_date("m", "y", strict=False)).collect()]
     assert got == [None, dt.date(2020, 12, 1)]
+
+
+def test_duplicate_rows_of_a_hot_row(spark):
+    hot = [(1, None)] * 3000
+    rows = hot + [(2, "a"), (2, "a"), (3, "b")]
+    df = spark.createDataFrame(rows, "i int, s string").repartition(9)
+    got = sorted(map(tuple, profile.duplicate_rows(df).collect()), key=str)
+    assert got == sorted([(1, None)] * 2999 + [(2, "a")], key=str)
