@@ -128,15 +128,18 @@ def with_row_id(df: DataFrame, order_by, by=(), name: str = "row_id"
     row per range, so bounded by the partition count) are broadcast back
     and added to each row's position inside its range.  No task sees more
     than one range.  Rows that tie on the whole order key are numbered in
-    an unspecified order.
+    the order of a hash of the whole row.
     """
     order = _order_cols(order_by)
     by = _cols(by)
     if by:
-        w = Window.partitionBy(*by).orderBy(*order)
+        w = Window.partitionBy(*by).orderBy(*order, F.xxhash64(*[F.col(c) for c in df.columns]))
         return df.withColumn(name, F.row_number().over(w) - 1)
     bucket = "_range_bucket"
-    ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # A hash of the whole row breaks ties, so a recomputed partition numbers
+    # its rows the same way (identical rows are interchangeable).
+    tie = F.xxhash64(*[F.col(c) for c in df.columns])
+    ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order, tie)
                 .withColumn(bucket, F.spark_partition_id())
                 .withColumn("_local", F.monotonically_increasing_id()
                             - F.shiftleft(F.col(bucket).cast("bigint"), 33)))
@@ -161,8 +164,10 @@ def top_n_per_group(df: DataFrame, by, order_by, n: int, rank_col: str = "rank",
     slice.
     """
     by = _cols(by)
-    order = _order_cols(order_by)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets))
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    # The row hash also breaks ties at the cut, so reruns pick the same rows.
+    order = _order_cols(order_by) + [row_hash]
+    salt = F.pmod(row_hash, F.lit(salt_buckets))
     w1 = Window.partitionBy(*by, "_salt").orderBy(*order)
     cand = (df.withColumn("_salt", salt)
               .withColumn("_r", F.row_number().over(w1))
