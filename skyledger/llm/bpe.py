@@ -27,7 +27,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.rows import packed, unpacked
+from skyledger.llm.rows import in_small_batches, packed, unpacked
 
 # The split pattern of byte-level BPE tokenizers.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -40,7 +40,7 @@ _CUT = re.compile(f"(?<=[^{_S}])(?= [^{_S}])")
 PLAIN = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
 # Chunks remembered per process, and characters encoded at a time.
-REMEMBERED = 250_000
+REMEMBERED = 120_000
 REPEATING = 32
 PIECE = 1 << 20
 NEVER = 1 << 62
@@ -80,7 +80,7 @@ class Codec:
         self.automaton.make_automaton()
         for token, i in self.special.items():
             self.bytes_of[i] = token.encode()
-        self.compatible = lru_cache(1 << 18)(self._compatible)
+        self.compatible = lru_cache(1 << 17)(self._compatible)
         self.edge = lru_cache(1 << 17)(self._edge)
         # Chunks seen lately, and those seen before them.
         self.chunks: dict[str, bytes] = {}
@@ -200,7 +200,7 @@ def encode(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
         for texts in batches:
             yield pd.Series([own.encode(t or "") for t in texts], dtype=object)
 
-    return unpacked(packed(docs, text=text).withColumn("token_ids", ids("text")), "token_ids")
+    return unpacked(packed(in_small_batches(docs), text=text).withColumn("token_ids", ids("text")), "token_ids")
 
 
 def decode(docs: DataFrame, definition: str, ids: str = "token_ids") -> DataFrame:
@@ -213,4 +213,4 @@ def decode(docs: DataFrame, definition: str, ids: str = "token_ids") -> DataFram
         for values in batches:
             yield pd.Series([own.decode(v or b"") for v in values], dtype=object)
 
-    return unpacked(packed(docs, ids=ids).withColumn("decoded", texts("ids")), "decoded")
+    return unpacked(packed(in_small_batches(docs), ids=ids).withColumn("decoded", texts("ids")), "decoded")

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.rows import packed, unpacked
+from skyledger.llm.rows import in_small_batches, packed, unpacked
 
 BUCKETS = 1 << 15
 NONE = "und"
@@ -95,7 +95,7 @@ def fit(docs: DataFrame, text: str = "text", label: str = "lang",
     document the model knows no language.  ``label`` is expected to hold
     language codes: up to a few thousand different values.
     """
-    rows = (packed(docs, text=text, language=label)
+    rows = (packed(in_small_batches(docs), text=text, language=label)
             .filter(F.col("text").isNotNull() & F.col("language").isNotNull()))
     found = {r["language"]: r["n"] for r in
              rows.groupBy("language").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -140,7 +140,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     A text that is NULL or has no letter is ``und`` with score 0, and so is
     every text when the model knows no language.  Whole texts are scored.
     """
-    rows = packed(docs, text=text)
+    rows = packed(in_small_batches(docs), text=text)
     if not model.languages:
         return unpacked(rows.withColumns({"lang_pred": F.lit(NONE), "score": F.lit(0.0)}),
                         "lang_pred", "score")

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import bpe, exact_dedup, language, mixing, sharding, simhash
+from skyledger.llm import (bpe, exact_dedup, language, language_model, licenses, mixing, quality,
+                           secret_scan, sharding, simhash)
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -73,3 +74,42 @@ def document_shards(spark: SparkSession, root: str, limit: int = 8 << 20) -> Dat
     """The shard of every document, with shards of at most ``limit`` bytes of text."""
     sized = documents(spark, root).select("doc_id", F.octet_length("text").alias("n_bytes"))
     return sharding.shard(sized, F.col("n_bytes"), limit).select("doc_id", "n_bytes", "shard", "shard_size")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of every document's words, signs and repetitions, and whether the
+    quality rules keep it."""
+    docs = documents(spark, root).select("doc_id", "text")
+    return quality.judge(docs).select("doc_id", *quality.COUNTS, "base_failed", "kept")
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licenses that each document names or contains."""
+    found = licenses.scan(documents(spark, root).select("doc_id", "text"))
+    return found.select("doc_id", "n_words", F.col("n_places").alias("n_base"), "first_word", "last_word",
+                        F.array_join("phrase_labels", ",").alias("base_labels"),
+                        F.array_join("labels", ",").alias("labels"), "score")
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document: how many of each exact kind, a digest of
+    where they stand, and all spans."""
+    docs = documents(spark, root).select("doc_id", "text")
+    found = secret_scan.scan(docs, secret_scan.learn(secret_scan.labelled(docs)))
+    kinds = [kind for kind, *_ in secret_scan.PATTERNS]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    base = F.filter("secrets", lambda x: x["kind"].isin(kinds))
+    return found.select("doc_id", *map(count, kinds), F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Pseudo-log-likelihood of every document under a model of the corpus."""
+    docs = documents(spark, root).select("doc_id", "text")
+    return language_model.score(docs, language_model.train(docs)).drop("text")

@@ -40,6 +40,13 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """The same rows.  From now on, the session hands Python a few megabytes at
+    a time instead of ten thousand rows: whole documents may be long."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+    return df
+
+
 def stored(df: DataFrame) -> DataFrame:
     """The same rows read back from shared storage, so that later steps neither
     recompute them nor depend on an executor that may be lost."""

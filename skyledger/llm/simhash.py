@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from skyledger.llm.components import components
-from skyledger.llm.rows import packed, stored, unpacked
+from skyledger.llm.rows import in_small_batches, packed, stored, unpacked
 
 BITS = 64
 SEED = 42
@@ -61,7 +61,7 @@ def fingerprints(docs: DataFrame, text: str = "text", words: int = 3) -> DataFra
         for texts in batches:
             yield pd.Series([fingerprint(t, words) for t in texts], dtype="int64")
 
-    return unpacked(packed(docs, text=text).withColumn("fingerprint", compute("text")), "fingerprint")
+    return unpacked(packed(in_small_batches(docs), text=text).withColumn("fingerprint", compute("text")), "fingerprint")
 
 
 def _masks(fixed: int, distance: int) -> list[int]:
