@@ -27,7 +27,7 @@ from skyledger.llm.rows import in_small_batches, packed, unpacked
 # length, so that all words can be predicted.
 LENGTHS = 16
 REACH = 2
-HIDDEN = 16
+HIDDEN = 8
 AT_ONCE = 4096
 STEP = 0.5
 
