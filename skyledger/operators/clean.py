@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import round_half_even
 from skyledger.functions.text import is_digits
+from skyledger.session import checkpoint_root
 
 
 def _cols(names) -> list[str]:
@@ -99,13 +100,6 @@ def rollup_groups(df: DataFrame, by, parent: str,
               .filter(F.col(count_name) > 0))
 
 
-def drop_rollup_groups(df: DataFrame, by, parent: str) -> DataFrame:
-    """Remove groups that have any row with a missing ``parent``."""
-    by = _cols(by)
-    return df.join(rollup_groups(df, by, parent).select(*by), on=by,
-                   how="left_anti")
-
-
 def flag_sigma_outliers(df: DataFrame, cols, k: float = 2.0, by=(),
                         reason: str = "reason") -> DataFrame:
     """Mark rows that the sigma rule removes, column by column in turn.
@@ -148,10 +142,6 @@ def mask_above(df: DataFrame, cols, limit: float = 500) -> DataFrame:
                            for c in _cols(cols)})
 
 
-def fill_constant(df: DataFrame, values: Mapping) -> DataFrame:
-    return df.fillna(dict(values))
-
-
 def fill_column_mean(df: DataFrame, cols, by=()) -> DataFrame:
     """NULL cells take their column's mean over the group."""
     by = _cols(by)
@@ -179,7 +169,8 @@ def forward_fill(df: DataFrame, cols, order_by, by=()) -> DataFrame:
     Without groups the table is range-partitioned on the order key; each
     range is filled on its own, and the last non-null value of every
     earlier range (one row per range, broadcast) fills what is left at the
-    start of a range.  Rows that tie on the order key are filled in an
+    start of a range.  The ranges are checkpointed, so that both steps see
+    the same ones.  Rows that tie on the order key are filled in an
     unspecified order.
     """
     by = _cols(by)
@@ -190,7 +181,9 @@ def forward_fill(df: DataFrame, cols, order_by, by=()) -> DataFrame:
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         return df.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in cols})
     bucket = "_range_bucket"
-    ranged = df.repartitionByRange(*order).withColumn(bucket, F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    ranged = (df.repartitionByRange(*order).withColumn(bucket, F.spark_partition_id())
+              .checkpoint())
     w = (Window.partitionBy(bucket).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in cols})
@@ -230,11 +223,10 @@ def override_from_lookup(df: DataFrame, key: str, col: str, lookup: DataFrame,
 
 def repair_numeric_text(df: DataFrame, col: str, order_by, by,
                         to_type: str = "double") -> DataFrame:
-    """Text that is not only digits becomes NULL, is forward filled in
-    ``order_by`` order per group, and is cast to a number."""
-    df = df.withColumn(col, F.when(is_digits(col), F.col(col)))
-    df = forward_fill(df, [col], order_by, by)
-    return df.withColumn(col, F.col(col).cast(to_type))
+    """Text that is not a number of digits only becomes NULL; numbers are
+    then forward filled in ``order_by`` order per group."""
+    df = df.withColumn(col, F.when(is_digits(col), F.col(col).try_cast(to_type)))
+    return forward_fill(df, [col], order_by, by)
 
 
 def missing_dates(df: DataFrame, date: str, by=()) -> DataFrame:

@@ -26,6 +26,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
          "meta", "param", "source", "track", "wbr"}
 
+# End tags that HTML allows to be left out: a new cell, row or section closes
+# the open ones of these kinds, up to the enclosing element named last.
+_CLOSES = {"td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
+           "tr": ({"tr", "td", "th"}, {"table"}),
+           **{t: ({"thead", "tbody", "tfoot", "tr"}, {"table"}) for t in ("thead", "tbody", "tfoot")}}
+
 
 class _Page(HTMLParser):
     """One pass over a page, keeping every element's tag, class attribute,
@@ -45,6 +51,7 @@ class _Page(HTMLParser):
             if tag == "br":
                 self.chunks.append("\n")
             return
+        self._close_before(tag)
         cls = None
         for k, v in attrs:
             if k == "class":
@@ -54,6 +61,23 @@ class _Page(HTMLParser):
                               "start": len(self.chunks), "end": None})
         self.stack.append(len(self.elements) - 1)
 
+    def _close_before(self, tag):
+        kinds, around = _CLOSES.get(tag, ((), ()))
+        last = None
+        for depth in range(len(self.stack) - 1, -1, -1):
+            name = self.elements[self.stack[depth]]["tag"]
+            if name in around:
+                break
+            if name in kinds:
+                last = depth
+        if last is not None:
+            self._close(last)
+
+    def _close(self, depth):
+        for idx in self.stack[depth:]:
+            self.elements[idx]["end"] = len(self.chunks)
+        del self.stack[depth:]
+
     def handle_startendtag(self, tag, attrs):
         if tag == "br":
             self.chunks.append("\n")
@@ -64,9 +88,7 @@ class _Page(HTMLParser):
     def handle_endtag(self, tag):
         for depth in range(len(self.stack) - 1, -1, -1):
             if self.elements[self.stack[depth]]["tag"] == tag:
-                for idx in self.stack[depth:]:
-                    self.elements[idx]["end"] = len(self.chunks)
-                del self.stack[depth:]
+                self._close(depth)
                 return
 
     def handle_data(self, data):

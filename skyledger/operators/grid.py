@@ -88,19 +88,3 @@ def attach_by_position(df: DataFrame, by, order_by, name: str,
     if skip_first:
         out = out.filter(F.col("_pos") >= 0)
     return out.withColumn(name, F.get(lookup, F.col("_pos"))).drop("_pos")
-
-
-def repair_merged_cells(df: DataFrame, merged: str, into: Sequence[str],
-                        sep: str = " ", to_type: str = "bigint") -> DataFrame:
-    """Where two numbers were fused into one cell, split it at the first
-    ``sep`` into the ``into`` columns (each trimmed and read as a whole
-    number); rows without a fused cell keep their own values."""
-    import re
-    parts = F.split(F.col(merged), re.escape(sep), 2)
-    has = F.col(merged).isNotNull()
-    out = {}
-    for i, c in enumerate(into):
-        text = F.trim(F.get(parts, i))
-        value = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast(to_type))
-        out[c] = F.when(has, value).otherwise(F.col(c))
-    return df.withColumns(out)

@@ -127,14 +127,15 @@ def column_stats(df: DataFrame, cols) -> DataFrame:
 def box_stats(df: DataFrame, cols, accuracy: int = 10000,
               whisker: float = 1.5) -> DataFrame:
     """Box-plot statistics per column: quartiles, whiskers at ``whisker``
-    times the inter-quartile range, outlier count and value count.
+    times the inter-quartile range, outlier count and value count.  A column
+    without values has n = 0 and NULL statistics.
 
     Quartiles come from ``percentile_approx`` (rank error about
     1/``accuracy`` of n); whiskers and outliers follow exactly from the
     returned quartiles.  Values are unpivoted once so both passes are
     plain grouped aggregates over ``column_name``.
     """
-    cells = long_cells(df, cols, as_type="double").filter(F.col("value").isNotNull())
+    cells = long_cells(df, cols, as_type="double")
     q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
     quart = (cells.groupBy("column_name").agg(q.alias("_q"))
                   .select("column_name", F.col("_q")[0].alias("q1"),
@@ -150,7 +151,7 @@ def box_stats(df: DataFrame, cols, accuracy: int = 10000,
                   .agg(F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),
                        F.max(F.when(v <= F.col("_hi"), v)).alias("upper_whisker"),
                        F.count_if((v < F.col("_lo")) | (v > F.col("_hi"))).alias("outliers"),
-                       F.count(F.lit(1)).alias("n")))
+                       F.count("value").alias("n")))
 
 
 def cast_failures(df: DataFrame, parsers: Mapping[str, callable]) -> DataFrame:

@@ -11,6 +11,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.session import checkpoint_root
+
 
 def _cols(names) -> list[str]:
     if names is None:
@@ -22,38 +24,6 @@ def _cols(names) -> list[str]:
 
 # -- projections -----------------------------------------------------------
 
-def select_columns(df: DataFrame, names, missing_ok: bool = False) -> DataFrame:
-    """Keep columns by name (``missing_ok`` skips absent ones) or, given an
-    int, the first ``n`` columns."""
-    if isinstance(names, int):
-        return df.select(*df.columns[:names])
-    names = _cols(names)
-    if missing_ok:
-        names = [n for n in names if n in df.columns]
-    return df.select(*names)
-
-
-def drop_columns(df: DataFrame, names) -> DataFrame:
-    return df.drop(*_cols(names))
-
-
-def rename_columns(df: DataFrame, mapping=None, prefix: str = "") -> DataFrame:
-    """Rename by a mapping, by a full list of new names (by position), or by
-    adding ``prefix`` to every name."""
-    if isinstance(mapping, Mapping):
-        df = df.withColumnsRenamed(dict(mapping))
-    elif mapping is not None:
-        df = df.toDF(*mapping)
-    if prefix:
-        df = df.toDF(*[prefix + c for c in df.columns])
-    return df
-
-
-def with_constant(df: DataFrame, name: str, value) -> DataFrame:
-    """Stamp every row with a constant (a join key, a year, a source)."""
-    return df.withColumn(name, F.lit(value))
-
-
 # -- filters ---------------------------------------------------------------
 
 _OPS = {
@@ -81,10 +51,6 @@ def filter_members(df: DataFrame, col: str, values: Iterable,
     return df.filter(F.coalesce(member, F.lit(False)))
 
 
-def drop_null_rows(df: DataFrame, cols=None) -> DataFrame:
-    return df.dropna(how="any", subset=_cols(cols) or None)
-
-
 def any_column_matches(df: DataFrame, pattern: str, cols=None) -> Column:
     """True when any listed cell, as text, matches ``pattern``; NULL cells
     count as no match."""
@@ -100,14 +66,6 @@ def match_any_column(df: DataFrame, pattern: str, keep: bool = True,
     return df.filter(hit if keep else ~hit)
 
 
-def drop_rows(df: DataFrame, id_col: str, ids) -> DataFrame:
-    """Remove identified rows: ``ids`` is a list or a DataFrame of ids."""
-    if isinstance(ids, DataFrame):
-        return df.join(ids.select(F.col(ids.columns[0]).alias(id_col)),
-                       on=id_col, how="left_anti")
-    return df.filter(~F.coalesce(F.col(id_col).isin(list(ids)), F.lit(False)))
-
-
 # -- row positions ---------------------------------------------------------
 
 def _order_cols(order_by) -> list[Column]:
@@ -127,7 +85,8 @@ def with_row_id(df: DataFrame, order_by, by=(), name: str = "row_id"
     inside each range; the ranges are counted, their running offsets (one
     row per range, so bounded by the partition count) are broadcast back
     and added to each row's position inside its range.  No task sees more
-    than one range.  Rows that tie on the whole order key are numbered in
+    than one range.  The ranged rows are checkpointed first: counting and
+    numbering then see the same ranges.  Rows that tie on the whole order key are numbered in
     the order of a hash of the whole row.
     """
     order = _order_cols(order_by)
@@ -143,6 +102,8 @@ def with_row_id(df: DataFrame, order_by, by=(), name: str = "row_id"
                 .withColumn(bucket, F.spark_partition_id())
                 .withColumn("_local", F.monotonically_increasing_id()
                             - F.shiftleft(F.col(bucket).cast("bigint"), 33)))
+    checkpoint_root(df.sparkSession)
+    ranged = ranged.checkpoint()
     counts = ranged.groupBy(bucket).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         bucket,
@@ -222,15 +183,6 @@ def left_enrich(df: DataFrame, right: DataFrame, left_on, right_on=None,
                                          null_safe), "left")
 
 
-def inner_match(df: DataFrame, right: DataFrame, on) -> DataFrame:
-    return df.join(right, on=_cols(on), how="inner")
-
-
-def exclude_keys(df: DataFrame, keys: DataFrame, on) -> DataFrame:
-    """Anti join against a computed key set."""
-    return df.join(keys, on=_cols(on), how="left_anti")
-
-
 def align_series(df: DataFrame, right: DataFrame, date: str,
                  right_date: str | None = None, by=(), right_by=(),
                  right_grain: str = "day", value_cols=()) -> DataFrame:
@@ -252,14 +204,6 @@ def align_series(df: DataFrame, right: DataFrame, date: str,
 
 # -- unions ----------------------------------------------------------------
 
-def union_by_name(df: DataFrame, *others: DataFrame) -> DataFrame:
-    """UNION ALL by column name; absent columns become NULL."""
-    out = df
-    for o in others:
-        out = out.unionByName(o, allowMissingColumns=True)
-    return out
-
-
 def union_by_position(names: Sequence[str], *frames: DataFrame) -> DataFrame:
     """Give tables the same headers by position, then stack them."""
     out = None

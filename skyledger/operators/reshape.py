@@ -49,17 +49,6 @@ def resample(df: DataFrame, by, date: str, cols, grain: str = "month",
               .agg(*[fn(c).alias(c) for c in _cols(cols)]))
 
 
-def group_stats(df: DataFrame, by, col: str, prefix: str = "") -> DataFrame:
-    """Mean, max and min per key over the whole history."""
-    return df.groupBy(*_cols(by)).agg(F.avg(col).alias(f"mean{prefix}"),
-                                      F.max(col).alias(f"max{prefix}"),
-                                      F.min(col).alias(f"min{prefix}"))
-
-
-def distinct_values(df: DataFrame, col: str) -> DataFrame:
-    return df.select(col).distinct()
-
-
 def pivot_wide(df: DataFrame, index, columns: str, value: str,
                values: Sequence, names: Sequence[str] | None = None
                ) -> DataFrame:
@@ -95,10 +84,3 @@ def melt(df: DataFrame, ids, cols, var: str = "variable", value: str = "value"
          ) -> DataFrame:
     """Wide to long, keeping NULL cells."""
     return df.unpivot(_cols(ids), _cols(cols), var, value)
-
-
-def records_from_pairs(df: DataFrame, entity, key: str, value: str,
-                       keys: Sequence[str]) -> DataFrame:
-    """Key/value pairs become one row per entity, one column per key."""
-    return (df.groupBy(*_cols(entity)).pivot(key, list(keys))
-              .agg(F.first(value, ignorenulls=True)))

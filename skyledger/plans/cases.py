@@ -44,13 +44,14 @@ def clean_cases(raw: DataFrame, min_count: int = MIN_PRESENT) -> DataFrame:
     rows = rows.select(F.col("location").alias("country"), "continent",
                        parse_date("report_date", ["yyyy-MM-dd"]).alias("date"),
                        "total_cases", "new_cases", "stringency_index",
-                       F.when(is_digits("population"), F.col("population")).alias("population"))
+                       F.when(is_digits("population"), F.col("population").try_cast("double"))
+                       .alias("population"))
     w = (Window.partitionBy("country").orderBy("date")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rows = rows.withColumns({
         "stringency_index": F.last("stringency_index", ignorenulls=True).over(w),
         "total_cases": F.last("total_cases", ignorenulls=True).over(w),
-        "population": F.last("population", ignorenulls=True).over(w).cast("double"),
+        "population": F.last("population", ignorenulls=True).over(w),
         "new_cases": F.coalesce(F.col("new_cases"), F.lit(0.0)),
     })
     return rows.select("country", "continent", "date", "total_cases", "new_cases",

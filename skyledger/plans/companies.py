@@ -162,8 +162,8 @@ def profile_records(pages: DataFrame) -> DataFrame:
     elements = elements.withColumn("text", F.trim("text"))
     is_field = (F.col("css_class") == "co-field") & (F.col("tag") == "span")
     elements = (elements.filter(~is_field | F.col("text").startswith(INDUSTRY_PREFIX))
-                        .withColumn("text", F.when(is_field, F.substring(
-                            "text", len(INDUSTRY_PREFIX) + 1, 1 << 20)).otherwise(F.col("text"))))
+                        .withColumn("text", F.when(is_field, F.col("text").substr(
+                            F.lit(len(INDUSTRY_PREFIX) + 1), F.length("text"))).otherwise(F.col("text"))))
     rec = records_from_elements(elements, PROFILE_FIELDS)
     lines = F.split(F.col("address"), "\n")
     out = (profiles.select("page_id", url_segment_after("url", "/quote/").alias("ticker"))

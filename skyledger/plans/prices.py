@@ -8,7 +8,9 @@ per-ticker means and windows reuse that partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import parse_date
@@ -17,6 +19,7 @@ from skyledger.operators.clean import column_shares, mask_above
 from skyledger.operators.profile import (box_stats, cast_failures,
                                          rows_with_nulls, value_counts)
 from skyledger.operators.relational import any_column_matches, top_n_per_group
+from skyledger.operators.reshape import pivot_wide
 from skyledger.sources.tables import read_raw
 
 QUOTE_DATE_FORMAT = "MMM dd, yyyy"
@@ -87,7 +90,8 @@ def share_price_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def yearly_price_change(spark: SparkSession, root: str) -> DataFrame:
-    """First and last close of each ticker-year and the relative change.
+    """First and last close of each ticker-year and the relative change (NULL
+    after a first close of 0).
 
     Rows sharing the first or last date are averaged first; then the value
     at the earliest and latest date is picked with ``min_by``/``max_by``,
@@ -98,7 +102,7 @@ def yearly_price_change(spark: SparkSession, root: str) -> DataFrame:
     yearly = daily.groupBy("ticker", F.year("date").alias("year")).agg(
         F.min_by("close", "date").alias("first_close"),
         F.max_by("close", "date").alias("last_close"))
-    return yearly.withColumn("change", F.col("last_close") / F.col("first_close") - 1)
+    return yearly.withColumn("change", F.try_divide("last_close", "first_close") - 1)
 
 
 def first_quote_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
@@ -188,3 +192,51 @@ def monthly_price_volatility(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker and month of the cleaned prices: trading days, lowest and
     highest close and the sample standard deviation of the close."""
     return close_volatility(clean_share_prices(spark, root))
+
+
+def drawdowns(prices: DataFrame) -> DataFrame:
+    """Each ticker's deepest fall from an earlier high, and its recovery.
+
+    Of several closes on one day the highest counts.  ``fall`` is relative to
+    the highest close so far, which has to be above 0; a ticker that never
+    falls has ``fall`` 0 and no dates.
+    """
+    daily = (prices.filter(F.col("date").isNotNull() & F.col("close").isNotNull())
+             .groupBy("ticker", "date").agg(F.max("close").alias("close")))
+    so_far = Window.partitionBy("ticker").orderBy("date")
+    fall = F.when(F.col("high") > 0, F.col("close") / F.col("high") - 1)
+    days = daily.withColumn("high", F.max("close").over(so_far)).withColumn("fall", fall)
+    # The day each high was first reached, and the next day that reached it again.
+    days = days.withColumn("high_date", F.min("date").over(Window.partitionBy("ticker", "high")))
+    after = so_far.rowsBetween(1, Window.unboundedFollowing)
+    days = days.withColumn("recovery", F.min(F.when(F.col("close") >= F.col("high"), F.col("date"))).over(after))
+    low = days.filter(F.col("fall").isNotNull()).groupBy("ticker").agg(
+        F.min_by(F.struct("*"), F.struct("fall", "date")).alias("low"))
+    fell = F.col("low.fall") < 0
+    return low.select("ticker", F.col("low.fall").alias("fall"), *[
+        F.when(fell, F.col(f"low.{name}")).alias(as_name) for name, as_name in (
+            ("high_date", "peak_date"), ("high", "peak_close"), ("date", "trough_date"),
+            ("close", "trough_close"), ("recovery", "recovery_date"))])
+
+
+def share_price_drawdown(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker, the deepest fall of the cleaned close from an earlier high."""
+    return drawdowns(clean_share_prices(spark, root))
+
+
+def close_wide(monthly_close: DataFrame, tickers, prefix: str = "close_") -> DataFrame:
+    """Month-end rows with one mean-close column per listed ticker; names
+    are made safe for SQL (``ABCD.XS`` becomes ``close_abcd_xs``)."""
+    import re
+    names = list(tickers)
+    cols = [prefix + re.sub(r"[^0-9a-z]+", "_", t.lower()).strip("_") for t in names]
+    return pivot_wide(monthly_close, "month_end", "ticker", "close", names, cols)
+
+
+def share_price_wide(spark: SparkSession, root: str, tickers: Sequence[str] | None = None) -> DataFrame:
+    """Monthly mean close with one column per ticker: the given ones, or all
+    that have prices (one column each, so for up to a few thousand)."""
+    monthly = monthly_close(spark, root)
+    if tickers is None:
+        tickers = [r[0] for r in quotes(spark, root).select("ticker").distinct().sort("ticker").collect()]
+    return close_wide(monthly, tickers)

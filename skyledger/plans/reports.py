@@ -9,6 +9,8 @@ airport costs one partial row per task instead of a skewed join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -219,13 +221,25 @@ def cases_wide(daily: DataFrame, countries, prefix: str = "new_cases_") -> DataF
                       [f"{prefix}{i}" for i in range(len(names))])
 
 
-def close_wide(monthly_close: DataFrame, tickers, prefix: str = "close_") -> DataFrame:
-    """Month-end rows with one mean-close column per listed ticker; names
-    are made safe for SQL (``ABCD.XS`` becomes ``close_abcd_xs``)."""
-    import re
-    names = list(tickers)
-    cols = [prefix + re.sub(r"[^0-9a-z]+", "_", t.lower()).strip("_") for t in names]
-    return pivot_wide(monthly_close, "month_end", "ticker", "close", names, cols)
+def monthly_flights_wide(spark: SparkSession, root: str, company_ids: Sequence[int] | None = None
+                         ) -> DataFrame:
+    """Monthly flights with one column per company: the given ones, or all
+    that have a site (one column each, so for up to a few thousand)."""
+    if company_ids is None:
+        company_ids = _sorted_values(_sites(spark, root), "company_id")
+    return flights_wide(monthly_flights(spark, root), company_ids)
+
+
+def daily_cases_wide(spark: SparkSession, root: str, countries: Sequence[str] | None = None) -> DataFrame:
+    """Daily new cases with one column per country: the given ones, or all
+    that host a site."""
+    if countries is None:
+        countries = _sorted_values(_sites(spark, root), "country")
+    return cases_wide(cases.daily_cases(spark, root), countries)
+
+
+def _sorted_values(df: DataFrame, column: str) -> list:
+    return [r[0] for r in df.select(column).distinct().sort(column).collect()]
 
 
 # -- jobs ---------------------------------------------------------------------

@@ -7,6 +7,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# How CSV files write NULL, to tell it from empty text.
+NULL_TEXT = "\\N"
+
 
 def write_dataset(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   mode: str = "overwrite") -> str:
@@ -24,8 +27,9 @@ def write_dataset(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 def read_csv(spark: SparkSession, path: str, schema: str,
              encoding: str = "UTF-8") -> DataFrame:
-    """Scan headered CSV with a declared schema; an empty field is NULL."""
-    return (spark.read.option("header", True)
+    """Scan headered CSV with a declared schema.  An empty field or ``\\N`` is
+    NULL; a quoted empty field is empty text."""
+    return (spark.read.option("header", True).option("nullValue", NULL_TEXT)
             .option("encoding", encoding)
             .option("mode", "PERMISSIVE")
             .option("multiLine", True)
@@ -44,7 +48,8 @@ def write_csv(df: DataFrame, path: str, row_id: str | None = None,
         from skyledger.operators.relational import with_row_id
         df = with_row_id(df, list(order_by), name=row_id)
         df = df.select(row_id, *[c for c in df.columns if c != row_id])
-    (df.write.mode("overwrite").option("header", True)
+    (df.write.mode("overwrite").option("header", True).option("nullValue", NULL_TEXT)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("encoding", encoding).option("escape", '"')
        .option("multiLine", True).csv(path))
     return path

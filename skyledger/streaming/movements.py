@@ -1,16 +1,15 @@
 """The movement feed as a Structured Streaming job.
 
-Rows of the daily movement feed arrive as files.  Each micro-batch is
-merged into a keyed table of current rows (one per counter and day: the
-latest ``loaded_at`` wins, ties to larger departures, then arrivals), and
-the airport-day totals are recomputed for the months the batch touched.
-Both tables are partitioned by month and rewritten with dynamic partition
-overwrite, so a batch only rewrites the months it changed.
-
-The merge is a maximum over each key, so it does not depend on the order
-in which rows arrive and re-running a batch after a failure gives the same
-tables.  The stream's checkpoint records which files were processed; a
-restart continues from there and the stored tables carry the totals.
+Rows of the daily movement feed arrive as files.  Each micro-batch is merged
+with the current rows of the months it touches (one row per counter and day:
+the latest ``loaded_at`` wins, ties to larger departures, then arrivals), and
+the airport-day totals of those months are recomputed.
+
+Nothing stored is ever replaced.  A batch writes its months under its own
+number and, as the last step, a commit that lists them; readers take each
+month from its latest committed batch.  A batch that stops half way is run
+again by the stream under the same number and replaces only its own files, so
+a restart neither loses nor counts anything twice.
 """
 
 from __future__ import annotations
@@ -20,59 +19,51 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.clean import latest_per_key_sorted
 from skyledger.plans.traffic import with_report_date
-from skyledger.session import checkpoint_root
 from skyledger.sources.tables import RAW_SCHEMAS, table_path
 
 CURRENT_COLUMNS = ["airport_code", "counter_id", "date", "departures", "arrivals",
                    "merged", "loaded_at"]
+# Files that a batch writes for each month.
+WRITERS = 4
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+def _write(df: DataFrame, path: str, *partition_by: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+       .partitionBy(*partition_by).parquet(path))
+
+
+def _committed(spark: SparkSession, out: str, table: str, before: int | None = None) -> DataFrame:
+    """Each month of ``table`` as its latest committed batch left it."""
+    commits = spark.read.parquet(f"{out}/commits")
+    if before is not None:
+        commits = commits.filter(F.col("batch") < before)
+    latest = commits.groupBy("month").agg(F.max("batch").alias("batch"))
+    return spark.read.parquet(f"{out}/{table}").join(latest, ["batch", "month"], "left_semi")
 
 
 def merge_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Fold one micro-batch into the current rows and the daily totals.
 
-    Only the months a batch touches are read back and rewritten; they are
-    selected with a semi join on the month partition column (dynamic
-    partition pruning), so nothing is collected to the driver.
+    The first batch of a feed has number 0; every later one needs the tables
+    of those before it, and fails if they can't be read.
     """
     spark = batch.sparkSession
     rows = (with_report_date(batch).filter(F.col("date").isNotNull())
             .select(*CURRENT_COLUMNS).withColumn("month", F.trunc("date", "month")))
-    current_path = f"{out}/current"
-    keys, order = ["counter_id", "date"], ["loaded_at", "departures", "arrivals"]
-    first = not _exists(spark, current_path)
-    if first:
-        merged = latest_per_key_sorted(rows.repartition("counter_id"), keys, order)
-    else:
+    if batch_id:
         touched = rows.select("month").distinct()
-        old = spark.read.parquet(current_path).join(touched, "month", "left_semi")
-        merged = latest_per_key_sorted(
-            rows.unionByName(old.select(*rows.columns)).repartition("counter_id"), keys, order)
-        # Cut the lineage (a reliable checkpoint in spark.checkpoint.dir)
-        # before replacing the partitions the merge read from.
-        checkpoint_root(spark)
-        merged = merged.checkpoint(eager=True)
-    # Spread each month over several writers (by month and counter) so a
-    # month is never one task; adaptive execution merges small partitions.
-    (merged.repartition("month", "counter_id").write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy("month").parquet(current_path))
-    current = spark.read.parquet(current_path)
-    if not first:
-        current = current.join(merged.select("month").distinct(), "month", "left_semi")
-    totals = current.groupBy("month", "airport_code", "date").agg(
+        old = _committed(spark, out, "current", batch_id).join(touched, "month", "left_semi")
+        rows = rows.unionByName(old.select(*rows.columns))
+    merged = latest_per_key_sorted(rows.repartition("counter_id"), ["counter_id", "date"],
+                                   ["loaded_at", "departures", "arrivals"])
+    current = f"{out}/current/batch={batch_id}"
+    _write(merged.repartition("month", F.pmod("counter_id", F.lit(WRITERS))), current, "month")
+    stored = spark.read.schema(merged.schema).parquet(current)
+    totals = stored.groupBy("month", "airport_code", "date").agg(
         F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"),
         F.count(F.lit(1)).alias("counters"))
-    (totals.repartition("month", "airport_code").write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy("month").parquet(f"{out}/totals"))
+    _write(totals.repartition("month"), f"{out}/totals/batch={batch_id}", "month")
+    _write(stored.select("month").distinct().coalesce(1), f"{out}/commits/batch={batch_id}")
 
 
 def _folder_and_glob(spark: SparkSession, source: str) -> tuple[str, str | None]:
@@ -107,7 +98,7 @@ def run_feed(spark: SparkSession, source: str, out: str,
 
 
 def read_totals(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/totals").select(
+    return _committed(spark, out, "totals").select(
         "airport_code", "date", "departures", "arrivals", "counters")
 
 

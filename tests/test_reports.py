@@ -66,7 +66,7 @@ def test_wide_forms_round_trip(spark, sf001):
     back = (melt(wide, ["month_end"], [f"flights_{i}" for i in ids], "company", "flights")
             .filter("flights IS NOT NULL"))
     assert back.count() == monthly.count()
-    close = reports.close_wide(reports.prices.monthly_close(spark, sf001), ["HRBA.XS"])
+    close = reports.prices.close_wide(reports.prices.monthly_close(spark, sf001), ["HRBA.XS"])
     assert close.columns == ["month_end", "close_hrba_xs"]
 
 
