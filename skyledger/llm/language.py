@@ -82,7 +82,9 @@ def _count_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     total += np.bincount(buckets, minlength=BUCKETS)
     for language, total in counts.items():
         seen = np.flatnonzero(total)
-        yield pd.DataFrame({"language": language, "bucket": seen, "n": total[seen]})
+        if len(seen):
+            yield pd.DataFrame({"language": language, "bucket": seen, "n": total[seen]}).astype(
+                {"language": object})
 
 
 def fit(docs: DataFrame, text: str = "text", label: str = "lang",

@@ -117,7 +117,8 @@ def train(docs: DataFrame, text: str = "text", words: int = 64, rounds: int = 1)
             seen = Counter()
             for t in batch["text"]:
                 seen.update((t or "").lower().split())
-            yield pd.DataFrame({"word": seen.keys(), "n": seen.values()})
+            if seen:
+                yield pd.DataFrame({"word": seen.keys(), "n": seen.values()}).astype({"word": object})
 
     top = (texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "word").limit(words).collect())

@@ -10,8 +10,7 @@ the random strings.  All of it runs as Spark expressions.
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,17 +66,26 @@ def _steps(token: Column) -> Column:
 def learn(samples: DataFrame) -> list[float]:
     """The log-likelihood ratio (random over ordinary) of each step from one
     character to another, from labelled strings: ``token`` and ``is_random``.
-    Without samples a model takes all steps for equally likely."""
+
+    What the samples say about a character is weighed against a prior: a random
+    string goes on with any character, an ordinary one as the ordinary samples
+    go on from its kind (small letters, capitals, digits, signs).
+    """
     counts = (samples.filter(F.length("token") > 1)
               .select("is_random", F.explode(_steps(F.col("token"))).alias("step"))
               .groupBy("is_random", "step").count().collect())
     size = len(LETTERS)
-    seen = {kind: [1.0] * size * size for kind in (True, False)}
+    seen = {kind: np.zeros((size, size)) for kind in (True, False)}
     for kind, step, n in counts:
-        seen[kind][step] += n
-    total = {kind: [sum(t[k:k + size]) for k in range(0, size * size, size)] for kind, t in seen.items()}
-    return [math.log(seen[True][k] / total[True][k // size] * total[False][k // size] / seen[False][k])
-            for k in range(size * size)]
+        seen[kind][divmod(step, size)] += n
+    kinds = np.array([[c.islower(), c.isupper(), c.isdigit(), not c.isalnum()] for c in LETTERS], dtype=float)
+    between = kinds.T @ seen[False] @ kinds + 1
+    between /= between.sum(axis=1, keepdims=True)
+    prior = {True: np.full((size, size), 1 / size),
+             False: kinds @ (between / kinds.sum(axis=0)) @ kinds.T}
+    random, ordinary = (np.log((seen[kind] + size * prior[kind]) / (seen[kind].sum(axis=1, keepdims=True) + size))
+                        for kind in (True, False))
+    return (random - ordinary).ravel().tolist()
 
 
 def labelled(docs: DataFrame, text: str = "text", most: int = 5000) -> DataFrame:
