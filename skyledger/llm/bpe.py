@@ -40,7 +40,7 @@ _CUT = re.compile(f"(?<=[^{_S}])(?= [^{_S}])")
 PLAIN = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
 # Chunks remembered per process, and characters encoded at a time.
-REMEMBERED = 120_000
+REMEMBERED = 60_000
 REPEATING = 32
 PIECE = 1 << 20
 NEVER = 1 << 62
@@ -80,7 +80,7 @@ class Codec:
         self.automaton.make_automaton()
         for token, i in self.special.items():
             self.bytes_of[i] = token.encode()
-        self.compatible = lru_cache(1 << 17)(self._compatible)
+        self.compatible = lru_cache(1 << 16)(self._compatible)
         self.edge = lru_cache(1 << 17)(self._edge)
         # Chunks seen lately, and those seen before them.
         self.chunks: dict[str, bytes] = {}

@@ -33,7 +33,7 @@ SEED = 42
 # pairs of leaves compared at a time.
 CROWDED = 4096
 LEAF = 16
-AT_ONCE = 4096
+AT_ONCE = 512
 
 
 def fingerprint(text: str | None, words: int) -> int:
