@@ -3,7 +3,7 @@ round trip, and extraction of listings and profiles from stored pages."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import remove_literal, split_once, url_segment_after
@@ -94,7 +94,8 @@ def dirtify_company_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Dirty company layer: the company with the smallest id is copied and
     the one with the largest id loses its phone."""
     clean = clean_company_profiles(spark, root)
-    ids = clean.agg(F.min("company_id").alias("lo"), F.max("company_id").alias("hi"))
+    # Cleaning keeps every company, so the raw table has the same ids.
+    ids = operators(spark, root).agg(F.min("company_id").alias("lo"), F.max("company_id").alias("hi"))
     return dirtify_profiles(clean, ids.select("lo"), ids.select("hi"))
 
 
@@ -133,14 +134,13 @@ def listed_symbols(pages: DataFrame, column: str = "Symbol") -> DataFrame:
     """Distinct non-empty symbols of the lookup tables of search pages.
 
     The header row names the columns, so the symbol column is found per
-    page; data rows are matched to their page's header with a join.
+    page, with a window over the rows of its table: each page is parsed once.
     """
-    rows = page_tables(pages.filter(F.col("kind") == "search"))
-    header = (rows.filter(F.col("row_no") == 0)
-                  .select("page_id", (F.array_position("cells", column) - 1).alias("_i"))
-                  .filter(F.col("_i") >= 0))
-    symbols = (rows.filter(F.col("row_no") > 0).join(header, "page_id")
-                   .select(F.trim(F.get(F.col("cells"), F.col("_i").cast("int"))).alias("symbol")))
+    rows = page_tables(pages.filter((F.col("kind") == "search") & F.col("page_id").isNotNull()))
+    place = F.max(F.when(F.col("row_no") == 0, F.array_position("cells", column))).over(
+        Window.partitionBy("page_id"))
+    symbols = (rows.withColumn("_place", place).filter((F.col("row_no") > 0) & (F.col("_place") > 0))
+                   .select(F.trim(F.get("cells", (F.col("_place") - 1).cast("int"))).alias("symbol")))
     return symbols.filter(F.col("symbol").isNotNull() & (F.col("symbol") != "")).distinct()
 
 
@@ -182,9 +182,10 @@ def extract_profile_records(spark: SparkSession, root: str) -> DataFrame:
     return profile_records(web_pages(spark, root))
 
 
-def directory(pages: DataFrame) -> DataFrame:
-    """Cleaned profiles of the companies listed on search pages."""
-    records = profile_records(pages).filter(~F.col("rejected"))
+def directory(pages: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """Cleaned profiles of the companies listed on search pages.  ``records``
+    are the profile records of the same pages, if they are stored already."""
+    records = (profile_records(pages) if records is None else records).filter(~F.col("rejected"))
     listed = listed_symbols(pages)
     joined = records.join(listed, records["ticker"] == listed["symbol"], "inner")
     out = split_phone(joined).select("ticker", "company_name", "profile", "industry",

@@ -3,13 +3,12 @@ peer ranking and the name check against the company list."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import to_number
 from skyledger.functions.text import squeeze_key
 from skyledger.operators.extract import extract_elements
-from skyledger.operators.relational import with_row_id
 from skyledger.sources.tables import read_raw
 
 # Classes of the rating page elements.
@@ -39,20 +38,20 @@ def ratings_from_pages(pages: DataFrame) -> DataFrame:
     """One rating row per esg page: the last title, score, percentile and
     level, and the first three risk scores (environment, social,
     governance)."""
-    fields = esg_fields(pages)
-    last = (fields.groupBy("page_id").pivot("field", ESG_CLASSES)
-                  .agg(F.max_by("value", "pos")))
-    risks = (fields.filter(F.col("field") == "risk-score")
-                   .groupBy("page_id").pivot("pos", [0, 1, 2]).agg(F.first("value")))
+    def last(field: str) -> Column:
+        return F.max_by("value", F.when(F.col("field") == field, F.col("pos")))
+
+    def risk(pos: int) -> Column:
+        return F.max(F.when((F.col("field") == "risk-score") & (F.col("pos") == pos), F.col("value")))
+
+    found = esg_fields(pages).groupBy("page_id").agg(
+        last("esg-title").alias("airport"), to_number(last("esg-score")).alias("esg_score"),
+        last("esg-pct").alias("percentile"), last("esg-level").alias("level"),
+        to_number(risk(0)).alias("environment_risk"), to_number(risk(1)).alias("social_risk"),
+        to_number(risk(2)).alias("governance_risk"))
+    # Pages without any of the elements have a row too.
     esg = pages.filter(F.col("kind") == "esg").select("page_id")
-    rows = esg.join(last, "page_id", "left").join(risks, "page_id", "left")
-    return rows.select(F.col("esg-title").alias("airport"),
-                       to_number(F.col("esg-score")).alias("esg_score"),
-                       F.col("esg-pct").alias("percentile"),
-                       F.col("esg-level").alias("level"),
-                       to_number(F.col("0")).alias("environment_risk"),
-                       to_number(F.col("1")).alias("social_risk"),
-                       to_number(F.col("2")).alias("governance_risk"))
+    return esg.join(found, "page_id", "left").select(*RATING_COLUMNS)
 
 
 def ratings(pages: DataFrame, peers: DataFrame) -> DataFrame:
@@ -68,18 +67,22 @@ def peer_ranking(rated: DataFrame) -> DataFrame:
     """Rank names by ESG risk score, lowest first; equal scores share a
     rank and the next rank skips.
 
-    The rank is computed without a single-task window: names get a global
-    position by score, the rank of a score is one more than its smallest
-    position, and ``peers`` is a scalar subquery counting the names.
+    Names are counted per score and per whole score.  Running sums over the
+    whole scores, then over the scores within each, tell how many names come
+    before a score, so no task sees all names.
     """
     named = (rated.filter(F.col("esg_score").isNotNull() & F.col("airport").isNotNull())
                   .groupBy(F.trim("airport").alias("airport"))
                   .agg(F.min("esg_score").alias("esg_score")))
-    placed = with_row_id(named, ["esg_score", "airport"], name="_pos")
-    first = placed.groupBy("esg_score").agg((F.min("_pos") + 1).cast("int").alias("rank"))
-    total = named.agg(F.count(F.lit(1))).scalar()
-    return (placed.join(first, "esg_score")
-                  .select("airport", "esg_score", "rank", total.alias("peers")))
+    scores = (named.groupBy("esg_score").agg(F.count(F.lit(1)).alias("_n"))
+                   .withColumn("_whole", F.floor("esg_score")))
+    whole = scores.groupBy("_whole").agg(F.sum("_n").alias("_held"))
+    whole = whole.select("_whole", F.sum("_held").over(Window.partitionBy()).alias("peers"),
+                         (F.sum("_held").over(Window.orderBy("_whole")) - F.col("_held")).alias("_below"))
+    within = F.sum("_n").over(Window.partitionBy("_whole").orderBy("esg_score")) - F.col("_n")
+    ranks = scores.withColumn("_within", within).join(whole, "_whole").select(
+        "esg_score", (F.col("_below") + F.col("_within") + 1).cast("int").alias("rank"), "peers")
+    return named.join(ranks, "esg_score").select("airport", "esg_score", "rank", "peers")
 
 
 def esg_peer_ranking(spark: SparkSession, root: str) -> DataFrame:

@@ -36,7 +36,7 @@ def write_profile_records(spark: SparkSession, root: str, out: str) -> DataFrame
     stored = spark.read.parquet(f"{out}/_profile_records")
     write_dataset(stored.filter(~F.col("rejected")).drop("rejected"), f"{out}/profile_records")
     write_dataset(stored.filter(F.col("rejected")).drop("rejected"), f"{out}/rejected_pages")
-    write_dataset(companies.directory(pages), f"{out}/company_directory")
+    write_dataset(companies.directory(pages, stored), f"{out}/company_directory")
     return _counts(spark, out, ["profile_records", "rejected_pages", "company_directory"])
 
 

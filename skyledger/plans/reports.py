@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.reshape import pivot_wide
@@ -93,11 +93,11 @@ def sheet_vs_daily_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recovery(monthly: DataFrame) -> DataFrame:
-    base = monthly.filter(F.year("month_end") == 2019).select(
-        "company_id", F.month("month_end").alias("_m"), F.col("flights").alias("flights_2019"))
-    later = monthly.filter(F.year("month_end").isin(2020, 2021)) \
-                   .withColumn("_m", F.month("month_end"))
-    return (later.join(base, ["company_id", "_m"])
+    year = F.year("month_end")
+    base = F.max(F.when(year == 2019, F.col("flights"))).over(
+        Window.partitionBy("company_id", F.month("month_end")))
+    return (monthly.filter(F.col("company_id").isNotNull()).withColumn("flights_2019", base)
+                 .filter(year.isin(2020, 2021) & F.col("flights_2019").isNotNull())
                  .select("company_id", "month_end", "flights", "flights_2019",
                          (F.col("flights") / F.col("flights_2019")).alias("ratio")))
 

@@ -8,7 +8,7 @@ there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_number
@@ -32,13 +32,14 @@ def regions(grid: DataFrame) -> DataFrame:
     return slice_grid(grid, YEAR_REGIONS, REGION_ROWS, SHEET_WIDTH)
 
 
-def blocks(sliced: DataFrame) -> DataFrame:
-    """Measure rows with the airport label of their block."""
+def blocks(sliced: DataFrame, *kept: str) -> DataFrame:
+    """Measure rows with the airport label of their block, and the ``kept``
+    columns."""
     labelled = label_blocks(sliced.filter(F.col("pos") >= 1), ["doc_id", "year"],
                             "pos", BLOCK_ROWS, first=1, label="airport")
     return labelled.select("doc_id", "year", "pos", "airport",
                            F.trim(F.get(F.col("cells"), 0)).alias("category"),
-                           F.slice("cells", 2, 12).alias("values"))
+                           F.slice("cells", 2, 12).alias("values"), *kept)
 
 
 def sheet_facts(grid: DataFrame) -> DataFrame:
@@ -46,23 +47,21 @@ def sheet_facts(grid: DataFrame) -> DataFrame:
 
     The month of a value cell comes from its region's header (Austrian
     month names), falling back to its position when a header cell is
-    not a month name.  Cells that are not only digits give no row.
+    not a month name.  Cells that are not only digits give no row.  Company,
+    months and labels come from windows that share one shuffle by sheet.
     """
-    company = (grid.filter(F.col("row_no") == 0)
-                   .select("doc_id", F.trim(F.get(F.col("cells"), 0)).alias("company_name")))
-    sliced = regions(grid)
-    header = sliced.filter(F.col("pos") == 0).select(
-        "doc_id", "year", F.slice("cells", 2, 12).alias("_months"))
-    measures = blocks(sliced)
-    cells = (measures.join(header, ["doc_id", "year"], "left")
-                     .select("doc_id", "year", "airport", "category",
-                             F.posexplode(F.arrays_zip(F.col("values").alias("v"),
-                                                       F.col("_months").alias("m")))
-                             .alias("_i", "_cell")))
+    company = F.max(F.when(F.col("row_no") == 0, F.trim(F.get("cells", 0)))).over(
+        Window.partitionBy("doc_id"))
+    months = F.max(F.when(F.col("pos") == 0, F.slice("cells", 2, 12))).over(
+        Window.partitionBy("doc_id", "year"))
+    sliced = regions(grid.withColumn("company_name", company)).withColumn("_months", months)
+    cells = blocks(sliced, "company_name", "_months").select(
+        "company_name", "year", "airport", "category",
+        F.posexplode(F.arrays_zip(F.col("values").alias("v"), F.col("_months").alias("m")))
+        .alias("_i", "_cell"))
     text = F.trim(F.col("_cell.v"))
     month = F.coalesce(month_number(F.col("_cell.m")), F.col("_i") + 1)
     facts = (cells.filter(text.rlike(r"^[0-9]+$"))
-                  .join(company, "doc_id", "left")
                   .select("company_name", "airport", "category",
                           F.make_date("year", month, F.lit(1)).alias("month"),
                           text.cast("bigint").alias("amount")))

@@ -50,6 +50,20 @@ def test_no_unpartitioned_window_over_rows(spark, sf0001, name):
             assert "_range_bucket" in line, line
 
 
+@pytest.mark.parametrize("query, parsed", [
+    (companies.search_symbols, 1), (companies.company_directory, 2), (esg.esg_ratings, 1)])
+def test_each_kind_of_page_is_parsed_once(spark, sf0001, query, parsed):
+    text = plan_text(query(spark, sf0001))
+    assert len(re.findall(r"MapInPandas", text)) == parsed
+
+
+@pytest.mark.parametrize("query, table", [
+    (sheets.monthly_traffic_from_sheets, "traffic_sheets"), (reports.traffic_recovery, "daily_movements")])
+def test_fact_tables_are_scanned_once(spark, sf0001, query, table):
+    text = plan_text(query(spark, sf0001))
+    assert len(re.findall(rf"FileScan parquet .*{table}", text)) == 1
+
+
 def test_daily_cleaning_shuffles_the_feed_once(spark, sf0001):
     text = plan_text(traffic.clean_daily_traffic(spark, sf0001))
     assert len(re.findall(r"Exchange hashpartitioning", text)) == 1
