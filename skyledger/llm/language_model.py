@@ -4,28 +4,34 @@ A small network predicts every word of a text from the two words before and
 after it.  The sum of the log-probabilities of all words is the text's
 pseudo-log-likelihood: low for word salad, foreign text and noise.
 
-The vocabulary is counted over the whole corpus.  Every task then trains a copy
-of the network on the documents it reads, in numpy, and the copies are averaged
-by the number of words they have seen; this repeats for some rounds.  The
-network has a few thousand weights, whatever the corpus.
+The network predicts tokens: the most frequent words have one of their own, and
+all other words share one for each length.  Such a word's probability is its
+token's times its share of it, which is counted over the whole corpus.  The
+vocabulary with these shares grows with the cube root of the corpus, the
+network does not grow: a word costs the same in a large corpus.
+
+Every task trains a copy of the network on the documents it reads, in numpy,
+and the copies are averaged by the number of words they have seen; this repeats
+for some rounds.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.rows import in_small_batches, packed, unpacked
+from skyledger.llm.rows import in_small_batches, packed, stored, unpacked
 
-# Token 0 lies beyond both ends of a text.  Rare words share one token for each
-# length, so that all words can be predicted.
+# Token 0 lies beyond both ends of a text, the next ones stand for lengths.
 LENGTHS = 16
+# Words of the vocabulary for each unit of the cube root of the corpus's words.
+VOCABULARY = 16
 REACH = 2
 HIDDEN = 8
 AT_ONCE = 4096
@@ -34,25 +40,49 @@ STEP = 0.5
 
 @dataclass
 class WordModel:
-    """``inside`` (neighbour x token x hidden) and ``outside`` (hidden + 1 x
-    token; the last row is the bias) are the network's weights."""
+    """``words`` numbers the vocabulary; numbers below ``LENGTHS`` stand for all
+    unknown words of a length.  ``kinds`` has the token of each number, and
+    ``shares`` the logarithm of a word's share of that token.  ``inside``
+    (neighbour x token x hidden) and ``outside`` (hidden + 1 x token; the last
+    row is the bias) are the network's weights."""
 
     words: dict[str, int]
+    kinds: np.ndarray
+    shares: np.ndarray
     inside: np.ndarray
     outside: np.ndarray
 
     @classmethod
-    def untrained(cls, words: Iterable[str]) -> WordModel:
-        ids = {w: LENGTHS + i for i, w in enumerate(words)}
-        draw, size = np.random.default_rng(1), LENGTHS + len(ids)
-        return cls(ids, draw.normal(0, 0.3, (2 * REACH, size, HIDDEN)).astype(np.float32),
-                   np.zeros((HIDDEN + 1, size), np.float32))
-
-    def tokens(self, text: str | None) -> np.ndarray:
+    def untrained(cls, known: list[tuple[str, int]], lengths: list[tuple[int, int, int]], own: int) -> WordModel:
+        """``known`` has the vocabulary and its counts, most frequent first; the
+        first ``own`` words get their own token.  ``lengths`` has, for each
+        length, how many words the corpus has and how many different ones."""
+        own = min(own, len(known))
+        size = np.array([min(len(w), LENGTHS - 1) for w, _ in known], dtype=np.int64)
+        n = np.array([n for _, n in known], dtype=float)
+        total, unknown = np.zeros(LENGTHS), np.zeros(LENGTHS)
+        for length, count, different in lengths:
+            total[length], unknown[length] = count, different
+        unknown -= np.bincount(size, minlength=LENGTHS)
+        total -= np.bincount(size[:own], n[:own], LENGTHS)
+        rest = total - np.bincount(size[own:], n[own:], LENGTHS)
+        # One word that the corpus lacks is added to each length.
+        total, rest, unknown = total + 1, rest + 1, unknown + 1
+        kinds = np.concatenate([np.arange(LENGTHS + own), size[own:]])
+        shares = np.log(np.concatenate([rest / unknown / total, np.ones(own), n[own:] / total[size[own:]]]))
+        draw = np.random.default_rng(1)
+        return cls({w: LENGTHS + i for i, (w, _) in enumerate(known)}, kinds, shares,
+                   draw.normal(0, 0.3, (2 * REACH, LENGTHS + own, HIDDEN)).astype(np.float32),
+                   np.zeros((HIDDEN + 1, LENGTHS + own), np.float32))
+
+    def numbers(self, text: str | None) -> np.ndarray:
         get = self.words.get
         return np.array([get(w) or min(len(w), LENGTHS - 1) for w in (text or "").lower().split()],
                         dtype=np.int64)
 
+    def tokens(self, text: str | None) -> np.ndarray:
+        return self.kinds[self.numbers(text)]
+
     def predict(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hidden layer and log-probabilities of all tokens, for the neighbours
         of each position."""
@@ -120,15 +150,18 @@ def train(docs: DataFrame, text: str = "text", words: int = 64, rounds: int = 1)
             if seen:
                 yield pd.DataFrame({"word": seen.keys(), "n": seen.values()}).astype({"word": object})
 
-    top = (texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(words).collect())
-    model = WordModel.untrained(r["word"] for r in top)
+    counts = stored(texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    lengths = [tuple(r) for r in counts.groupBy(F.least(F.length("word"), F.lit(LENGTHS - 1))).agg(
+        F.sum("n"), F.count(F.lit(1))).collect()]
+    vocabulary = max(words, round(VOCABULARY * sum(n for _, n, _ in lengths) ** (1 / 3)))
+    known = counts.orderBy(F.desc("n"), "word").limit(vocabulary).collect()
+    model = WordModel.untrained([tuple(r) for r in known], lengths, words)
     for _ in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast(model)
 
         def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             own, seen = shared.value, 0
-            own = WordModel(own.words, own.inside.copy(), own.outside.copy())
+            own = replace(own, inside=own.inside.copy(), outside=own.outside.copy())
             for batch in batches:
                 for windows in _windows(map(own.tokens, batch["text"])):
                     for around, token, _ in _blocks(windows):
@@ -143,8 +176,8 @@ def train(docs: DataFrame, text: str = "text", words: int = 64, rounds: int = 1)
                 .agg((F.sum("weight") / F.sum("seen")).alias("weight")).toPandas().sort_values("place"))
         if len(mean):
             weights, cut = mean["weight"].to_numpy(np.float32), model.inside.size
-            model = WordModel(model.words, weights[:cut].reshape(model.inside.shape),
-                              weights[cut:].reshape(model.outside.shape))
+            model = replace(model, inside=weights[:cut].reshape(model.inside.shape),
+                            outside=weights[cut:].reshape(model.outside.shape))
     return model
 
 
@@ -158,10 +191,16 @@ def score(docs: DataFrame, model: WordModel, text: str = "text") -> DataFrame:
         own = shared.value
         for texts in batches:
             n, total = np.zeros(len(texts), np.int64), np.zeros(len(texts))
-            for windows in _windows(map(own.tokens, texts)):
+
+            def tokens() -> Iterator[np.ndarray]:
+                for k, text in enumerate(texts):
+                    numbers = own.numbers(text)
+                    n[k], total[k] = len(numbers), total[k] + own.shares[numbers].sum()
+                    yield own.kinds[numbers]
+
+            for windows in _windows(tokens()):
                 for around, token, number in _blocks(windows):
                     found = own.predict(around)[1][np.arange(len(token)), token]
-                    n += np.bincount(number, minlength=len(texts))
                     total += np.bincount(number, found, len(texts))
             yield pd.DataFrame({"n": n, "total": total})
 

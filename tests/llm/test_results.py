@@ -154,3 +154,20 @@ def test_likelihood_prefers_order(spark, rounds):
     both = spark.createDataFrame([(0, rows[0][0]), (1, " ".join(mixed))], "n int, text string")
     got = {r.n: r.mean_log_likelihood for r in language_model.score(both, model).collect()}
     assert got[0] > got[1] + 0.5
+
+
+def test_vocabulary_grows_and_its_probabilities_add_up(spark):
+    sizes = []
+    for n in (200, 3000):
+        words = [f"w{k * k % 977}" for k in range(n)] + ["the"] * n
+        docs = spark.createDataFrame([(" ".join(words[k::7]),) for k in range(7)], "text string")
+        model = language_model.train(docs, words=4)
+        sizes.append(len(model.words))
+        unknown = set(words) - set(model.words)
+        for length in {len(w) for w in words}:
+            numbers = [model.numbers(w)[0] for w in set(words) if len(w) == length]
+            own = [i for i in numbers if model.kinds[i] == length]
+            # One more word of each length stands for those that the corpus lacks.
+            assert math.isclose(np.exp(model.shares[own + [length]]).sum(), 1)
+        assert all(model.numbers(w)[0] == len(w) for w in unknown)
+    assert sizes[0] < sizes[1]
