@@ -17,13 +17,15 @@ from __future__ import annotations
 import math
 from random import Random
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.rows import WORD, packed, stored, text_or_empty, unpacked
 
 # Offsets tried for each source; the one whose words come nearest its target wins.
 OFFSETS = 64
+# A table with one line per source goes to every task if it has no more lines.
+FEW_SOURCES = 100_000
 
 
 def word_count(text: str = "text") -> Column:
@@ -52,6 +54,13 @@ def targets(sizes: dict[str | None, int], weights: tuple[float, ...] = (3, 1, 2)
     return out
 
 
+def _per_source(spark: SparkSession, lines: list[tuple], schema: str) -> DataFrame:
+    """Lines as a table to join by source.  Sent to every task, they leave the
+    rows of a large source where they are."""
+    table = spark.createDataFrame(lines, schema)
+    return F.broadcast(table) if len(lines) <= FEW_SOURCES else table
+
+
 def _copies(offset: Column) -> Column:
     start = F.col("expected") * F.col("place") + offset
     return (F.floor(start + F.col("expected")) - F.floor(start)).cast("long")
@@ -83,8 +92,8 @@ def mix(docs: DataFrame, size: Column, source: str = "source",
     lines = [(k, n, goals[k[1:] if k else None],
               goals[k[1:] if k else None] / n if n else 0.0,
               Random(f"{seed}{k}").random() / OFFSETS) for k, n in sizes.items()]
-    plan = spark.createDataFrame(
-        lines, "of string, source_size long, target double, expected double, shift double")
+    plan = _per_source(
+        spark, lines, "of string, source_size long, target double, expected double, shift double")
 
     before = cells.select("of", "slot", (F.sum("n").over(
         Window.partitionBy("of").orderBy("slot")) - F.col("n")).alias("before"))
@@ -97,8 +106,8 @@ def mix(docs: DataFrame, size: Column, source: str = "source",
         for k in range(OFFSETS)])
     best = {r["of"]: min(range(OFFSETS), key=lambda k: abs(r[str(k)] - goals[r["of"][1:] if r["of"] else None]))
             for r in taken.collect()}
-    offsets = spark.createDataFrame([(k, shift + best[k] / OFFSETS) for k, *_, shift in lines],
-                                    "of string, offset double")
+    offsets = _per_source(spark, [(k, shift + best[k] / OFFSETS) for k, *_, shift in lines],
+                          "of string, offset double")
     return unpacked(placed.join(offsets, "of").withColumn("copies", _copies(F.col("offset"))),
                     "copies", "source_size", "target")
 
