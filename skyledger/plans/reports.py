@@ -10,13 +10,15 @@ airport costs one partial row per task instead of a skewed join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.operators.reshape import pivot_wide
 from skyledger.plans import cases, companies, environment, esg, prices, sheets, traffic
-from skyledger.sources.files import load_manifest, write_dataset
+from skyledger.sources.files import load_manifest, read_csv, write_csv, write_dataset
 from skyledger.sources.tables import read_raw
 
 MOVEMENTS_CATEGORY = "Flugbewegungen (an + ab)"
@@ -263,9 +265,39 @@ STAGED_BUILDERS = {
 }
 
 
+# The declared columns of each stored dataset, as Spark DDL.
+STAGED_SCHEMAS = {
+    "clean_daily_traffic": (
+        "airport_code string, counter_id bigint, date date, departures bigint, "
+        "arrivals bigint, flights bigint, imputed boolean"),
+    "clean_share_prices": (
+        "ticker string, date date, open double, high double, low double, "
+        "close double, adj_close double, average double"),
+    "clean_case_counts": (
+        "country string, continent string, date date, total_cases double, "
+        "new_cases double, stringency_index double, population double, "
+        "population_mio double"),
+    "environment_indicators": (
+        "source_id bigint, airport string, indicator string, unit string, "
+        "v2017 double, v2018 double, v2019 double, v2020 double"),
+    "clean_company_profiles": (
+        "company_id bigint, company_name string, ticker string, profile string, "
+        "industry string, addressl1 string, addressl2 string, addressl3 string, "
+        "country string, phone_prefix string, phone string, website string"),
+    "monthly_traffic_from_sheets": (
+        "company_name string, airport string, category string, month date, "
+        "amount bigint"),
+    "esg_ratings": (
+        "airport string, esg_score double, percentile string, level string, "
+        "environment_risk double, social_risk double, governance_risk double"),
+}
+
+
 def stage_tables(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Replace each staged table under ``out`` and count its rows."""
-    datasets = {STAGED_TABLES[k]: build(spark, root) for k, build in STAGED_BUILDERS.items()}
+    """Replace each staged table under ``out``, with its declared columns, and
+    count its rows."""
+    datasets = {STAGED_TABLES[k]: build(spark, root).to(StructType.fromDDL(STAGED_SCHEMAS[k]))
+                for k, build in STAGED_BUILDERS.items()}
     return load_manifest(spark, datasets, out)
 
 
@@ -274,6 +306,38 @@ def load_staged_tables(spark: SparkSession, root: str) -> DataFrame:
     return stage_tables(spark, root, scratch_path(spark, "staged"))
 
 
+def column_report(table: DataFrame, name: str) -> DataFrame:
+    """One row per column of a loaded table: its type, rows, NULLs and, for
+    text, the number of characters.  One pass over the table."""
+    def about(column: str, kind: str) -> Column:
+        characters = (F.coalesce(F.sum(F.length(column)), F.lit(0)) if kind == "string"
+                      else F.lit(None)).cast("bigint")
+        return F.struct(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"),
+                        F.lit(kind).alias("data_type"), F.count(F.lit(1)).alias("rows"),
+                        F.count_if(F.col(column).isNull()).alias("nulls"), characters.alias("characters"))
+
+    return table.agg(F.array(*[about(*c) for c in table.dtypes]).alias("columns")).select(F.inline("columns"))
+
+
+def load_files(spark: SparkSession, datasets: dict[str, DataFrame], out: str) -> DataFrame:
+    """Store datasets as CSV files under ``out``, load each into a table of
+    that name with its declared columns, and report what arrived."""
+    loaded = []
+    for name, df in datasets.items():
+        stored = read_csv(spark, write_csv(df, f"{out}/files/{name}"), STAGED_SCHEMAS[name])
+        table = spark.read.parquet(write_dataset(stored, f"{out}/tables/{name}"))
+        loaded.append(column_report(table, name))
+    return reduce(DataFrame.unionByName, loaded)
+
+
+def load_stored_files(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned datasets by way of CSV files into typed tables."""
+    from skyledger.session import scratch_path
+    builders = STAGED_BUILDERS | {"esg_ratings": esg.esg_ratings}
+    return load_files(spark, {k: build(spark, root) for k, build in builders.items()},
+                      scratch_path(spark, "stored_files"))
+
+
 def refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Rebuild the staged tables and the four report tables under ``out``.
 

@@ -14,7 +14,10 @@ aggregate with partial aggregation instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import date_format_of, parse_date
@@ -26,6 +29,7 @@ from skyledger.operators.clean import (fill_date_gaps, fill_series_gaps,
 from skyledger.operators.defects import (drop_every_nth, inject_nulls,
                                          scale_every_nth)
 from skyledger.operators.profile import column_stats
+from skyledger.session import scratch_path
 from skyledger.sources.files import write_layers
 from skyledger.sources.tables import read_raw
 
@@ -264,20 +268,25 @@ def restage_series(dirty: DataFrame, airports: DataFrame, k: float = 2.0
     return clean_series(rows, k)
 
 
-def traffic_layers(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Write the src, dirty and stage layers under ``out``; count each.
+def write_traffic_layers(src: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Write cleaned series, their dirty layer and its repair under ``out``.
 
     Each layer is written and read back before the next is derived, so the
     lineage stays short and a rerun replaces the layers.
     """
-    src = clean_daily_traffic(spark, root)
-    layers = write_layers(src, out, {
+    spark = src.sparkSession
+    return write_layers(src, out, {
         "src": lambda df: df,
         "dirty": dirtify_series,
         "stage": lambda df: restage_series(
             df, spark.read.parquet(f"{out.rstrip('/')}/src")
                  .select("counter_id", "airport_code").distinct()),
     })
+
+
+def traffic_layers(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write the src, dirty and stage layers under ``out``; count each."""
+    layers = write_traffic_layers(clean_daily_traffic(spark, root), out)
     counts = [layer.select(F.lit(name).alias("layer"),
                            F.count(F.lit(1)).alias("rows"))
               for name, layer in layers.items()]
@@ -289,7 +298,6 @@ def traffic_layers(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 def daily_traffic_layers(spark: SparkSession, root: str) -> DataFrame:
     """Layer row counts, with the layers written under the checkpoint root."""
-    from skyledger.session import scratch_path
     return traffic_layers(spark, root, scratch_path(spark, "daily_traffic_layers"))
 
 
@@ -304,3 +312,53 @@ def imputed_share_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Per counter and month of the cleaned series: days, imputed days and
     their share, to see where the stand-in counts carry a report."""
     return imputed_share(clean_daily_traffic(spark, root))
+
+
+def repair_accuracy(src: DataFrame, dirty: DataFrame, stage: DataFrame) -> DataFrame:
+    """Per counter and kind of damage (removed, changed, none): days, days that
+    came back, days that came back exactly, and the mean error in flights.
+
+    All three layers have one row per counter and date, so they are joined on
+    those without spreading."""
+    def layer(df: DataFrame, name: str, *columns: str) -> DataFrame:
+        return df.select("counter_id", "date", F.struct(*columns).alias(name))
+
+    def same(name: str) -> Column:
+        return reduce(and_, [F.col(f"{name}.{c}").eqNullSafe(F.col(f"src.{c}")) for c in COUNTS])
+
+    days = (layer(src, "src", *COUNTS, "flights")
+            .join(layer(dirty, "dirty", *COUNTS), ["counter_id", "date"], "left")
+            .join(layer(stage, "stage", *COUNTS, "flights"), ["counter_id", "date"], "left"))
+    damage = (F.when(F.col("dirty").isNull(), "removed").when(~same("dirty"), "changed").otherwise("none"))
+    returned = F.col("stage").isNotNull()
+    return days.groupBy("counter_id", damage.alias("damage")).agg(
+        F.count(F.lit(1)).alias("days"), F.count_if(returned).alias("returned_days"),
+        F.count_if(returned & same("stage")).alias("exact_days"),
+        F.avg(F.abs(F.col("stage.flights") - F.col("src.flights"))).alias("mean_error"))
+
+
+def daily_repair_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How well cleaning restores the daily series after known defects."""
+    out = scratch_path(spark, "daily_repair_accuracy")
+    return repair_accuracy(**write_traffic_layers(clean_daily_traffic(spark, root), out))
+
+
+def flight_revisions(raw: DataFrame, as_of: str) -> DataFrame:
+    """Monthly flights per airport as known before ``as_of`` and as known now."""
+    moment = F.lit(as_of).cast("timestamp_ntz")
+
+    def monthly(rows: DataFrame, name: str) -> DataFrame:
+        return (clean_movements(rows).groupBy("airport_code", F.last_day("date").alias("month_end"))
+                .agg(F.sum("flights").alias(name)))
+
+    both = monthly(raw.filter(F.col("loaded_at") < moment), "flights_then").join(
+        monthly(raw, "flights_now"), ["airport_code", "month_end"], "full")
+    return (both.filter(F.col("month_end") < moment.cast("date"))
+                .select("airport_code", "month_end", "flights_then", "flights_now",
+                        (F.col("flights_now") - F.col("flights_then")).alias("change")))
+
+
+def flight_report_revisions(spark: SparkSession, root: str, as_of: str = "2021-09-01 00:00:00") -> DataFrame:
+    """Which monthly flight figures changed since a report date, because rows
+    arrived late or were restated."""
+    return flight_revisions(movements(spark, root), as_of)
