@@ -30,8 +30,8 @@ from skyledger.llm.rows import in_small_batches, packed, stored, unpacked
 
 # Token 0 lies beyond both ends of a text, the next ones stand for lengths.
 LENGTHS = 16
-# Words of the vocabulary for each unit of the cube root of the corpus's words.
-VOCABULARY = 16
+# Most words of the vocabulary for each unit of the cube root of the corpus's words.
+VOCABULARY = 64
 REACH = 2
 HIDDEN = 8
 AT_ONCE = 4096
@@ -138,8 +138,10 @@ def _blocks(windows: tuple[np.ndarray, ...]) -> Iterator[tuple[np.ndarray, ...]]
 
 def train(docs: DataFrame, text: str = "text", words: int = 64, rounds: int = 1) -> WordModel:
     """Train on all documents.  The ``words`` most frequent words (lower case,
-    between white space) have a token of their own.  NULL and empty texts teach
-    nothing; a corpus without words gives an untrained model."""
+    between white space) have a token of their own.  The vocabulary has every
+    word that makes up at least one part in V of the corpus, so V words at most,
+    where V grows with the corpus.  NULL and empty texts teach nothing; a corpus
+    without words gives an untrained model."""
     texts = packed(in_small_batches(docs), text=text).select("text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -153,8 +155,9 @@ def train(docs: DataFrame, text: str = "text", words: int = 64, rounds: int = 1)
     counts = stored(texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
     lengths = [tuple(r) for r in counts.groupBy(F.least(F.length("word"), F.lit(LENGTHS - 1))).agg(
         F.sum("n"), F.count(F.lit(1))).collect()]
-    vocabulary = max(words, round(VOCABULARY * sum(n for _, n, _ in lengths) ** (1 / 3)))
-    known = counts.orderBy(F.desc("n"), "word").limit(vocabulary).collect()
+    total = sum(n for _, n, _ in lengths)
+    known = counts.filter(F.col("n") >= total / max(1, VOCABULARY * total ** (1 / 3))).collect()
+    known.sort(key=lambda r: (-r["n"], r["word"]))
     model = WordModel.untrained([tuple(r) for r in known], lengths, words)
     for _ in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast(model)
