@@ -171,3 +171,18 @@ def test_vocabulary_grows_and_its_probabilities_add_up(spark):
             assert math.isclose(np.exp(model.shares[own + [length]]).sum(), 1)
         assert all(model.numbers(w)[0] == len(w) for w in unknown)
     assert sizes[0] < sizes[1]
+
+
+def test_likelihood_of_rarer_words_depends_on_their_neighbours(spark):
+    # All words have one length and are equally frequent.
+    words = [f"w{k}" for k in range(100, 500)]
+    docs = spark.createDataFrame([(" ".join(words * 20),)] * 40, "text string")
+    model = language_model.train(docs, rounds=2)
+    mixed = random.Random(7).sample(words, len(words))
+    both = spark.createDataFrame([(0, " ".join(words)), (1, " ".join(mixed))], "n int, text string")
+    got = {r.n: r.mean_log_likelihood for r in language_model.score(both, model).collect()}
+    assert got[0] > got[1] + 0.5
+    # Whatever the neighbours, the probabilities of all words add up.
+    every = np.arange(len(model.kinds))
+    around = np.repeat(model.numbers("w101 w102 w104 w105")[:, None], len(every), axis=1)
+    assert math.isclose(np.exp(model.predict(around, every)).sum(), 1, rel_tol=1e-3)
