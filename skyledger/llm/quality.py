@@ -30,9 +30,25 @@ BOILERPLATE = ("all rights reserved", "cookie", "privacy policy", "terms of use"
                "subscribe to", "share this", "lorem ipsum")
 LONGEST_BOILERPLATE = 200
 
+_END = r"[\x20\t\r]*+(?:\n\s*+|\z)"
+# Five or more lines in a row of up to four words, without punctuation at their
+# end: entries of a menu.  Items with a number or bullet are a list.
+MENU = (r"(?dm)(?:^[\x20\t]*+(?![-*+•–\d])(?=[^\n]{1,40}+(?:\n|\z))\S++(?:[\x20\t]++\S++){0,3}+"
+        r"(?<![.,;:!?…。！？、，\"'’”»)\]-])" + _END + "){5,}+")
+# Three or more lines in a row in capitals; fewer may be a heading.
+_CAPITALS = r"(?=(?:[^\n\p{Lu}\p{Ll}]*+\p{Lu}){5})[^\n\p{Ll}]++(?:\n\s*+|\z)"
+SHOUTING = r"(?dm)(?:^" + _CAPITALS + "){3,}+"
+# A single line in capitals is no heading from this many words on.
+LONGEST_HEADING = 10
+
+
+def without_runs(text: Column) -> Column:
+    """The text without menus of one entry a line and passages in capitals."""
+    return F.regexp_replace(F.regexp_replace(text, MENU, ""), SHOUTING, "")
+
 
 def line_is_text(line: Column) -> Column:
-    """Whether a line passes the rules on punctuation, navigation and boilerplate."""
+    """Whether a line passes the rules on signs, navigation, boilerplate and capitals."""
     words = F.regexp_count(line, F.lit(r"\S+"))
     signs = F.regexp_count(line, F.lit(r"[#*$%&|<>!=~^_]"))
     bars = F.regexp_count(line, F.lit(r"[|»›>]"))
@@ -40,7 +56,8 @@ def line_is_text(line: Column) -> Column:
     phrase = reduce(or_, [small.contains(p) for p in BOILERPLATE])
     # Cheap tests come first: most lines have no signs at all.
     return ~((signs > 2) & (2 * signs > words + 2) | (bars >= 2) & (4 * bars >= words)
-             | (F.length(line) <= LONGEST_BOILERPLATE) & phrase)
+             | (F.length(line) <= LONGEST_BOILERPLATE) & phrase
+             | (words > LONGEST_HEADING) & line.rlike(r"\p{Lu}{2}") & ~line.rlike(r"\p{Ll}"))
 
 
 def _repeated_words(df: DataFrame) -> DataFrame:
@@ -86,7 +103,7 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
         "word_chars": F.length(F.array_join("words", "")).cast("long"),
         "n_symbols": F.regexp_count("own", F.lit(SYMBOLS)).cast("long"),
         "n_dup_lines": (F.size("spoken") - F.size(F.array_distinct("spoken"))).cast("long"),
-        "cleaned": F.array_join(F.filter("lines", line_is_text), "\n")})
+        "cleaned": F.array_join(F.filter(F.split(without_runs(F.col("own")), "\n"), line_is_text), "\n")})
     df = df.withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")))
     lost = F.length("own") - F.length("cleaned")

@@ -128,6 +128,22 @@ def test_lines_decide_quality(spark):
     assert "rights reserved" not in next(r.cleaned for r in got if r.kept)
 
 
+def test_menus_and_shouting_without_signs(spark):
+    entries = ("Home", "News", "Contact", "About us", "Our team", "Careers", "Press", "Terms and conditions",
+               "Help", "Shop", "Gift cards", "Site map")
+    bad = ["\n".join(entries), "\n\n".join(entries),
+           "BUY TWO LAMPS TODAY!\nTHE OFFER ENDS AT NOON!\nNOBODY SELLS THEM CHEAPER!\nCOME AND SEE!",
+           "THIS IS THE ONLY SHOP IN TOWN THAT SELLS LAMPS AT SUCH A PRICE"]
+    good = ["THE OLD HARBOUR\nHistory\nThe harbour was built by fishermen who came from the north.\nTrade\n"
+            "Salt and wool left the town on small ships every spring.",
+            "You need:\n- two eggs\n- brown sugar\n- some flour\n- cold milk\n- a pinch of salt\n- butter",
+            "The tide went out,\nthe boats lay still\nand gulls came down\nfrom off the hill;\n"
+            "no lamp was lit,\nno rope was drawn,\nuntil the wind\nbrought back the dawn."]
+    got = quality.judge(spark.createDataFrame([(t,) for t in bad + good], "text string")).collect()
+    assert {r.text for r in got if r.kept} == set(good)
+    assert all(r.cleaned == r.text for r in got if r.kept)
+
+
 def test_license_templates():
     template = licenses.Template("granted to [the] {2} holder [of this copy] now")
     for text, want in [("granted to holder now", True), ("granted to the one two holder of this copy now", True),
