@@ -23,8 +23,8 @@ PATTERNS = (("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex"
 
 LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 IDENTIFIER = "[A-Za-z0-9+/_=-]+"
-# A whole identifier of 16 or more characters with a digit in it.
-CANDIDATE = f"(?<!{IDENTIFIER[:-1]})(?=[A-Za-z+/_=-]*[0-9]){IDENTIFIER[:-1]}{{16,}}"
+# A whole identifier of 16 or more characters.
+CANDIDATE = f"(?<!{IDENTIFIER[:-1]}){IDENTIFIER[:-1]}{{16,}}"
 # Least mean log-likelihood ratio of a step from one character to the next.
 LEAST_RATIO = 1.0
 
@@ -104,8 +104,8 @@ def scan(docs: DataFrame, ratios: list[float], text: str = "text") -> DataFrame:
     """Add ``secrets``: kind, start and end (code points, end exclusive) of
     every finding, by start and then kind.
 
-    Kinds are those of ``PATTERNS`` and ``random``: strings of letters and
-    digits, outside other findings, that the models take for random.  A NULL
+    Kinds are those of ``PATTERNS`` and ``random``: strings with letters,
+    outside other findings, that the models take for random.  A NULL
     or empty text has none.
     """
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")

@@ -161,6 +161,21 @@ def test_secrets(spark):
     assert found == [("assign", "token:abcdef12"), ("access", "AKIA" + "Z9" * 8), ("hex", "0af" * 8), ("random", key)]
 
 
+# The keys are random strings made up for the test.
+def test_keys_without_digits(spark):
+    draw = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    keys = ["".join(draw.choices(letters, k=20)) for _ in range(50)]
+    names = ["getHttpServletRequest", "internationalisation", "parseUserAccountSettings", "MaximumLikelihoodEstimator",
+             "read_all_documents_from_table", "well-known-and-often-used", "src/main/resources/templates"]
+    prose = ("The parser reads all documents from the main table, then estimates the most likely account settings "
+             "for every user; well known names and often used resources are requested from the server. ")
+    docs = spark.createDataFrame([(prose * 5,)] * 40 + [(t,) for t in keys + names], "text string")
+    got = secret_scan.scan(docs, secret_scan.learn(secret_scan.labelled(docs.limit(40)))).filter("size(secrets) > 0")
+    found = {r.text for r in got.collect()}
+    assert not found & set(names) and len(found & set(keys)) >= 48
+
+
 @pytest.mark.parametrize("rounds", [2])
 def test_likelihood_prefers_order(spark, rounds):
     rows = [("one two three four five six seven eight nine ten " * 200,)] * 40
