@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from skyledger.llm import (bpe, components, exact_dedup, language, language_model, licenses, mixing,
-                           quality, secret_scan, sharding, simhash)
+from skyledger.llm import (bpe, components, exact_dedup, language, language_model, license_templates, licenses,
+                           mixing, quality, secret_scan, sharding, simhash)
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -151,6 +151,38 @@ def test_license_templates():
         assert template.accepts(b" " + text.encode() + b" ", 1) == want, text
 
 
+def test_licenses_and_their_variants():
+    def filled(label, holder="the copyright holder"):
+        # Leave out what may be left out and put a name where one may stand.
+        text, before = license_templates.TEMPLATES[label][0], None
+        while text != before:
+            text, before = re.sub(r"\[[^\[\]]*\]", "", text), text
+        return re.sub(r"\{\d+\}", holder, text)
+
+    program = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+               "{} as published by the Free Software Foundation, either version {} of the License, or later.")
+    work = "This work is licensed under a Creative Commons {} International License."
+    wanted = {label: filled(label) for label in ("mit", "json", "isc", "0bsd", "bsd", "bsd-4", "unlicense")} | {
+        "apache-2": "Licensed under the Apache License, Version 2.0 (the \"License\");",
+        "gpl-2": program.format("General Public License", 2), "gpl-3": program.format("General Public License", 3),
+        "lgpl-2": program.format("Library General Public License", 2),
+        "lgpl-2.1": program.format("Lesser General Public License", 2.1),
+        "lgpl-3": program.format("Lesser General Public License", 3),
+        "agpl-3": program.format("Affero General Public License", 3),
+        "mpl-1.1": "The contents of this file are subject to the Mozilla Public License Version 1.1",
+        "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "epl-2": "made available under the terms of the Eclipse Public License 2.0",
+        "cc-by": work.format("Attribution 4.0"), "cc-by-sa": work.format("Attribution-ShareAlike 4.0"),
+        "cc-by-nd": work.format("Attribution-NoDerivatives 4.0"),
+        "cc-by-nc": work.format("Attribution-NonCommercial 4.0"),
+        "cc-by-nc-sa": work.format("Attribution-NonCommercial-ShareAlike 4.0"),
+        "cc-by-nc-nd": work.format("Attribution-NonCommercial-NoDerivatives 4.0")}
+    assert wanted.keys() == license_templates.TEMPLATES.keys()
+    templates = {k: [licenses.Template(t) for t in own] for k, own in license_templates.TEMPLATES.items()}
+    for label, text in wanted.items():
+        assert licenses._scan(text, templates)[5] == [label], label
+
+
 # The credentials are made up for the test.
 def test_secrets(spark):
     key = "qX7" + "Rz0KpV2mLw9TbYc4"
