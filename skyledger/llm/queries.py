@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import (bpe, exact_dedup, language, language_model, licenses, mixing, quality,
-                           secret_scan, sharding, simhash)
+from skyledger.llm import (bpe, exact_dedup, language, language_model, licenses, mixing, packing, quality,
+                           secret_scan, sharding, simhash, source_terms, whitening)
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -113,3 +113,32 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """Pseudo-log-likelihood of every document under a model of the corpus."""
     docs = documents(spark, root).select("doc_id", "text")
     return language_model.score(docs, language_model.train(docs)).drop("text")
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the four components of largest variance, one row
+    for each component, with the share of the variance that it explains."""
+    table = spark.read.parquet(f"{root}/embeddings.parquet").select("vec_id", "embedding")
+    vectors = whitening.distinct_vectors(table)
+    model = whitening.fit(vectors)
+    explained = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    return (whitening.whiten(table, model)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                    "deviation", "whitened", F.get(explained, F.col("place")).alias("explained"),
+                    F.lit(whitening.identity_error(vectors, model)).alias("identity_error")))
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's tokens in sequences of 4096, with a checksum of each piece."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        definition = file.read()
+    return packing.pack(documents(spark, root), definition, end_id=2).select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """For every source of each language, how far it is from the others and
+    which words it uses more than the language does."""
+    return source_terms.divergence(documents(spark, root))
