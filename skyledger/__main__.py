@@ -10,11 +10,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from skyledger.plans import (cases, companies, environment, esg, prices, reports,
+from skyledger.plans import (cases, companies, environment, esg, panel, prices, reports,
                              sheets, traffic)
 from skyledger.streaming import movements
 
-MODULES = [traffic, sheets, prices, cases, companies, environment, esg, reports, movements]
+MODULES = [traffic, sheets, prices, cases, companies, environment, esg, reports, panel, movements]
 
 
 def query_functions() -> dict:

@@ -23,6 +23,12 @@ def split_once(c, sep: str) -> tuple[Column, Column]:
     return F.get(parts, 0), F.get(parts, 1)
 
 
+def strip_space(c) -> Column:
+    """Remove white space of any kind at both ends: blanks, line breaks, tabs
+    and no-break spaces."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+
+
 def remove_literal(c, text: str) -> Column:
     """Delete every occurrence of ``text`` (literal, not a pattern)."""
     return F.replace(_col(c), F.lit(text), F.lit(""))

@@ -18,6 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.text import strip_space
+
 # The page parser runs on executors.  Pickling this module's functions by
 # value ships them with each task, so executors need only the standard
 # library and pandas, not an installed copy of this package.
@@ -256,7 +258,7 @@ def extract_record(pages: DataFrame, fields: dict[str, tuple],
     the ``keep`` columns of the page.
     """
     elements = extract_elements(pages.select("page_id", "html"), list(fields.values()))
-    elements = elements.withColumn("text", F.trim("text"))
+    elements = elements.withColumn("text", strip_space("text"))
     rec = records_from_elements(elements, fields)
     out = pages.select(*keep).join(rec, "page_id", "left")
     missing = F.lit(False)
@@ -271,7 +273,7 @@ def extract_matches(pages: DataFrame, tag: str | None, css_class: str,
     """Text of the elements with a tag and exact class: all of them in
     document order (``pos``), or only the ``first`` or ``last`` per page."""
     elements = (extract_elements(pages.select("page_id", "html"), [(tag, css_class)])
-                .select("page_id", "pos", F.trim("text").alias(name)))
+                .select("page_id", "pos", strip_space("text").alias(name)))
     if pick == "all":
         return elements
     chooser = F.min_by if pick == "first" else F.max_by

@@ -6,6 +6,7 @@ extra job is run to discover the distinct values.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -49,6 +50,17 @@ def resample(df: DataFrame, by, date: str, cols, grain: str = "month",
               .agg(*[fn(c).alias(c) for c in _cols(cols)]))
 
 
+def column_names(values: Sequence, prefix: str = "") -> list[str]:
+    """A column name for each value, safe for SQL: ``ABCD.XS`` becomes
+    ``abcd_xs`` behind the prefix.  Values that would share a name are numbered."""
+    names: list[str] = []
+    for value in values:
+        name = prefix + re.sub(r"\W+", "_", str(value).lower()).strip("_")
+        same = sum(n == name or n.startswith(f"{name}__") for n in names)
+        names.append(f"{name}__{same + 1}" if same else name)
+    return names
+
+
 def pivot_wide(df: DataFrame, index, columns: str, value: str,
                values: Sequence, names: Sequence[str] | None = None
                ) -> DataFrame:

@@ -35,12 +35,14 @@ def clean_cases(raw: DataFrame, min_count: int = MIN_PRESENT) -> DataFrame:
     and read it as a number; add population in millions.
     """
     by_loc = Window.partitionBy("location")
-    rows = (raw.repartition("location")
-               .withColumn("_rollup", F.max(F.col("continent").isNull()).over(by_loc))
-               .withColumn("_present", F.count("total_cases").over(by_loc))
-               .filter(~F.col("_rollup") & (F.col("_present") >= min_count))
-               .drop("_rollup", "_present")
-               .dropDuplicates())
+    # Copies are combined where they are read and carry their number along, so
+    # a location that fills the table with repeats is no more work than others.
+    once = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    present = F.when(F.col("total_cases").isNotNull(), F.col("_copies")).otherwise(0)
+    rows = (once.withColumn("_rollup", F.max(F.col("continent").isNull()).over(by_loc))
+                .withColumn("_present", F.sum(present).over(by_loc))
+                .filter(~F.col("_rollup") & (F.col("_present") >= min_count))
+                .drop("_rollup", "_present", "_copies"))
     rows = rows.select(F.col("location").alias("country"), "continent",
                        parse_date("report_date", ["yyyy-MM-dd"]).alias("date"),
                        "total_cases", "new_cases", "stringency_index",

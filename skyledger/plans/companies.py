@@ -3,10 +3,12 @@ round trip, and extraction of listings and profiles from stored pages."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.text import remove_literal, split_once, url_segment_after
+from skyledger.functions.text import remove_literal, split_once, strip_space, url_segment_after
 from skyledger.operators.defects import inject_duplicates, inject_nulls
 from skyledger.operators.extract import (extract_elements, extract_tables,
                                          records_from_elements)
@@ -76,27 +78,27 @@ def clean_company_profiles(spark: SparkSession, root: str) -> DataFrame:
     return clean_profiles(operators(spark, root), sites(spark, root))
 
 
-def dirtify_profiles(clean: DataFrame, copy_ids: DataFrame, blank_ids: DataFrame
-                     ) -> DataFrame:
-    """Rows of companies in ``copy_ids`` appear twice; companies in
-    ``blank_ids`` lose their phone.  Both are one-column id tables and
-    are joined, never collected."""
-    marked = (clean.join(copy_ids.select(F.col(copy_ids.columns[0]).alias("company_id"))
-                         .distinct().withColumn("_copy", F.lit(True)), "company_id", "left")
-                   .join(blank_ids.select(F.col(blank_ids.columns[0]).alias("company_id"))
-                         .distinct().withColumn("_blank", F.lit(True)), "company_id", "left"))
-    out = inject_nulls(marked, "phone", F.col("_blank"))
-    out = inject_duplicates(out, F.col("_copy"))
-    return out.select("company_id", "company_name", "ticker", "country", "phone")
-
-
-def dirtify_company_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """Dirty company layer: the company with the smallest id is copied and
-    the one with the largest id loses its phone."""
-    clean = clean_company_profiles(spark, root)
+def dirtify_profiles(clean: DataFrame, copy_ids: Collection[int] | None = None,
+                     blank_ids: Collection[int] | None = None, ids: DataFrame | None = None) -> DataFrame:
+    """Rows of companies in ``copy_ids`` appear once more, and companies in
+    ``blank_ids`` lose their ticker.  By default these are the company with
+    the smallest and the one with the largest ``company_id`` in ``ids`` (a
+    table with the same companies that costs less to read, or ``clean``)."""
+    ids = clean if ids is None else ids
+
+    def chosen(given: Collection[int] | None, end: Column) -> Column:
+        return F.col("company_id") == ids.agg(end).scalar() if given is None else F.col("company_id").isin(list(given))
+
+    out = inject_nulls(clean, "ticker", chosen(blank_ids, F.max("company_id")))
+    return inject_duplicates(out, chosen(copy_ids, F.min("company_id")))
+
+
+def dirtify_company_profiles(spark: SparkSession, root: str, copy_ids: Collection[int] | None = None,
+                             blank_ids: Collection[int] | None = None) -> DataFrame:
+    """Dirty company layer with copied rows and missing tickers."""
     # Cleaning keeps every company, so the raw table has the same ids.
-    ids = operators(spark, root).agg(F.min("company_id").alias("lo"), F.max("company_id").alias("hi"))
-    return dirtify_profiles(clean, ids.select("lo"), ids.select("hi"))
+    return (dirtify_profiles(clean_company_profiles(spark, root), copy_ids, blank_ids, operators(spark, root))
+            .select("company_id", "company_name", "ticker", "country", "phone"))
 
 
 def profile_roundtrip(clean: DataFrame, path: str) -> DataFrame:
@@ -140,7 +142,7 @@ def listed_symbols(pages: DataFrame, column: str = "Symbol") -> DataFrame:
     place = F.max(F.when(F.col("row_no") == 0, F.array_position("cells", column))).over(
         Window.partitionBy("page_id"))
     symbols = (rows.withColumn("_place", place).filter((F.col("row_no") > 0) & (F.col("_place") > 0))
-                   .select(F.trim(F.get("cells", (F.col("_place") - 1).cast("int"))).alias("symbol")))
+                   .select(strip_space(F.get("cells", (F.col("_place") - 1).cast("int"))).alias("symbol")))
     return symbols.filter(F.col("symbol").isNotNull() & (F.col("symbol") != "")).distinct()
 
 
@@ -159,18 +161,18 @@ def profile_records(pages: DataFrame) -> DataFrame:
     """One record per profile page, ``rejected`` when a field is absent."""
     profiles = pages.filter(F.col("kind") == "profile").select("page_id", "url", "html")
     elements = extract_elements(profiles, list(PROFILE_FIELDS.values()))
-    elements = elements.withColumn("text", F.trim("text"))
+    elements = elements.withColumn("text", strip_space("text"))
     is_field = (F.col("css_class") == "co-field") & (F.col("tag") == "span")
     elements = (elements.filter(~is_field | F.col("text").startswith(INDUSTRY_PREFIX))
                         .withColumn("text", F.when(is_field, F.col("text").substr(
                             F.lit(len(INDUSTRY_PREFIX) + 1), F.length("text"))).otherwise(F.col("text"))))
     rec = records_from_elements(elements, PROFILE_FIELDS)
-    lines = F.split(F.col("address"), "\n")
+    lines = F.split(F.col("address"), r"\s*\n\s*")
     out = (profiles.select("page_id", url_segment_after("url", "/quote/").alias("ticker"))
                    .join(rec, "page_id", "left")
                    .select("page_id", "ticker", "company_name", "profile", "industry",
-                           F.trim(F.get(lines, 0)).alias("addressl1"),
-                           F.trim(F.get(lines, 1)).alias("addressl2"), "phone", "website"))
+                           F.get(lines, 0).alias("addressl1"),
+                           F.get(lines, 1).alias("addressl2"), "phone", "website"))
     fields = ["company_name", "profile", "industry", "addressl1", "addressl2", "phone", "website"]
     rejected = F.lit(False)
     for c in fields:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import to_number
-from skyledger.functions.text import squeeze_key
+from skyledger.functions.text import squeeze_key, strip_space
 from skyledger.operators.extract import extract_elements
 from skyledger.sources.tables import read_raw
 
@@ -27,7 +27,7 @@ def esg_fields(pages: DataFrame) -> DataFrame:
     esg = pages.filter(F.col("kind") == "esg").select("page_id", "html")
     elements = extract_elements(esg, [(None, c) for c in ESG_CLASSES])
     return elements.select("page_id", F.col("css_class").alias("field"), "pos",
-                           F.trim("text").alias("value"))
+                           strip_space("text").alias("value"))
 
 
 def extract_esg_fields(spark: SparkSession, root: str) -> DataFrame:

@@ -1,85 +1,53 @@
 """Jobs that write side outputs next to the main tables.
 
-Each job replaces its outputs under the folder it is given, so a rerun
-after a stop gives the same tables, and returns ``(table_name, rows)``
-counted from what was written.
+Each job adds its tables to the set that a run writes; readers see them once
+the run commits the set.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.clean import flag_sigma_outliers_series
-from skyledger.operators.defects import inject_duplicates, inject_nulls
-from skyledger.plans import companies, esg, traffic
-from skyledger.sources.files import write_dataset, write_layers
+from skyledger.plans import companies, esg, prices, traffic
+from skyledger.sources.store import TableSet
 
 
-def _counts(spark: SparkSession, out: str, names) -> DataFrame:
-    frames = [spark.read.parquet(f"{out}/{n}").select(F.lit(n).alias("table_name"),
-                                                        F.count(F.lit(1)).alias("rows"))
-              for n in names]
-    result = frames[0]
-    for f in frames[1:]:
-        result = result.unionByName(f)
-    return result
-
-
-def write_profile_records(spark: SparkSession, root: str, out: str) -> DataFrame:
+def write_profile_records(tables: TableSet, root: str) -> None:
     """Profile records of stored pages, accepted and rejected apart, and the
     directory of listed companies built from the accepted ones."""
-    out = out.rstrip("/")
-    pages = companies.web_pages(spark, root)
-    records = companies.profile_records(pages)
-    write_dataset(records, f"{out}/_profile_records")
-    stored = spark.read.parquet(f"{out}/_profile_records")
-    write_dataset(stored.filter(~F.col("rejected")).drop("rejected"), f"{out}/profile_records")
-    write_dataset(stored.filter(F.col("rejected")).drop("rejected"), f"{out}/rejected_pages")
-    write_dataset(companies.directory(pages, stored), f"{out}/company_directory")
-    return _counts(spark, out, ["profile_records", "rejected_pages", "company_directory"])
+    pages = companies.web_pages(tables.spark, root)
+    records = tables.aside("all_profile_records", companies.profile_records(pages))
+    tables.write("profile_records", records.filter(~F.col("rejected")).drop("rejected"))
+    tables.write("rejected_pages", records.filter(F.col("rejected")).drop("rejected"))
+    tables.write("company_directory", companies.directory(pages, records))
 
 
-def write_outlier_side_table(spark: SparkSession, root: str, out: str, k: float = 2.0
-                             ) -> DataFrame:
+def write_outlier_side_table(tables: TableSet, root: str, k: float = 2.0) -> None:
     """Raw movement rows split by the two-sigma rule: kept rows, and removed
     rows with the reason, as a side table for review."""
-    out = out.rstrip("/")
-    raw = traffic.movements(spark, root)
-    flagged = flag_sigma_outliers_series(raw.repartition("counter_id"), traffic.COUNTS,
-                                         k=k, by="counter_id", reason="reason")
-    write_dataset(flagged, f"{out}/_flagged")
-    stored = spark.read.parquet(f"{out}/_flagged")
-    write_dataset(stored.filter(F.col("reason").isNull()).drop("reason"), f"{out}/sigma_kept")
-    write_dataset(stored.filter(F.col("reason").isNotNull()), f"{out}/sigma_removed")
-    return _counts(spark, out, ["sigma_kept", "sigma_removed"])
-
+    raw = traffic.movements(tables.spark, root)
+    flagged = tables.aside("all_sigma", flag_sigma_outliers_series(
+        raw.repartition("counter_id"), traffic.COUNTS, k=k, by="counter_id", reason="reason"))
+    tables.write("sigma_kept", flagged.filter(F.col("reason").isNull()).drop("reason"))
+    tables.write("sigma_removed", flagged.filter(F.col("reason").isNotNull()))
 
-def write_company_layers(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Source, dirty and staged layers of the company table.
 
-    ``src`` is the cleaned profile table; ``dirty`` copies the company with
-    the smallest id and blanks the phone of the one with the largest;
-    ``stage`` removes the copies again.
-    """
-    out = out.rstrip("/")
-    src = companies.clean_company_profiles(spark, root)
+def write_company_layers(tables: TableSet, root: str) -> None:
+    """Source, dirty and staged layers of the company table: the cleaned
+    profiles, the same with injected defects, and these without copies."""
+    src = tables.write("airport_src", companies.clean_company_profiles(tables.spark, root))
+    dirty = tables.write("airport_dirty", companies.dirtify_profiles(src))
+    tables.write("airport_stage", dirty.dropDuplicates())
 
-    def dirty(df: DataFrame) -> DataFrame:
-        ids = df.agg(F.min("company_id").alias("_lo"), F.max("company_id").alias("_hi"))
-        copy = ids.select(F.col("_lo").alias("company_id")).withColumn("_copy", F.lit(True))
-        blank = ids.select(F.col("_hi").alias("company_id")).withColumn("_blank", F.lit(True))
-        marked = df.join(copy, "company_id", "left").join(blank, "company_id", "left")
-        marked = inject_nulls(marked, "phone", F.col("_blank"))
-        return inject_duplicates(marked, F.col("_copy")).drop("_copy", "_blank")
 
-    layers = write_layers(src, out, {"src": lambda df: df, "dirty": dirty,
-                                     "stage": lambda df: df.dropDuplicates()})
-    return _counts(spark, out, list(layers))
+def write_quotes(tables: TableSet, root: str) -> None:
+    """Share quotes that fit their types, and the others with the reason."""
+    typed, rejected = prices.split_quotes(prices.quotes(tables.spark, root))
+    tables.write("typed_quotes", typed)
+    tables.write("rejected_quotes", rejected)
 
 
-def write_esg_table(spark: SparkSession, root: str, out: str) -> DataFrame:
+def write_esg_table(tables: TableSet, root: str) -> None:
     """The staged ESG table: scraped ratings plus the curated peers."""
-    out = out.rstrip("/")
-    write_dataset(esg.esg_ratings(spark, root), f"{out}/esg_ratings")
-    return _counts(spark, out, ["esg_ratings"])
+    tables.write("esg_ratings", esg.esg_ratings(tables.spark, root))

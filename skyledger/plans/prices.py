@@ -19,7 +19,7 @@ from skyledger.operators.clean import column_shares, mask_above
 from skyledger.operators.profile import (box_stats, cast_failures,
                                          rows_with_nulls, value_counts)
 from skyledger.operators.relational import any_column_matches, top_n_per_group
-from skyledger.operators.reshape import pivot_wide
+from skyledger.operators.reshape import column_names, pivot_wide
 from skyledger.sources.tables import read_raw
 
 QUOTE_DATE_FORMAT = "MMM dd, yyyy"
@@ -168,16 +168,13 @@ def quarantine_bad_quotes(spark: SparkSession, root: str) -> DataFrame:
             .select("ticker", "quote_date", "reason"))
 
 
-def split_quotes(raw: DataFrame, typed_path: str, quarantine_path: str) -> None:
-    """Write passing rows to the typed table and failing rows, with the
-    reason, to the quarantine table."""
-    from skyledger.sources.files import write_dataset
+def split_quotes(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows that pass, with their types, and those that fail, with the reason."""
     checked = validate_quotes(raw)
     typed = (checked.filter(F.col("reason").isNull())
              .select("ticker", quote_date().alias("date"),
                      *[to_number(c).alias(c) for c in PRICES], "volume"))
-    write_dataset(typed, typed_path)
-    write_dataset(checked.filter(F.col("reason").isNotNull()), quarantine_path)
+    return typed, checked.filter(F.col("reason").isNotNull())
 
 
 def close_volatility(prices_df: DataFrame) -> DataFrame:
@@ -225,12 +222,9 @@ def share_price_drawdown(spark: SparkSession, root: str) -> DataFrame:
 
 
 def close_wide(monthly_close: DataFrame, tickers, prefix: str = "close_") -> DataFrame:
-    """Month-end rows with one mean-close column per listed ticker; names
-    are made safe for SQL (``ABCD.XS`` becomes ``close_abcd_xs``)."""
-    import re
+    """Month-end rows with one mean-close column per listed ticker."""
     names = list(tickers)
-    cols = [prefix + re.sub(r"[^0-9a-z]+", "_", t.lower()).strip("_") for t in names]
-    return pivot_wide(monthly_close, "month_end", "ticker", "close", names, cols)
+    return pivot_wide(monthly_close, "month_end", "ticker", "close", names, column_names(names, prefix))
 
 
 def share_price_wide(spark: SparkSession, root: str, tickers: Sequence[str] | None = None) -> DataFrame:

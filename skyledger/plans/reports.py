@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.operators.reshape import pivot_wide
-from skyledger.plans import cases, companies, environment, esg, prices, sheets, traffic
-from skyledger.sources.files import load_manifest, read_csv, write_csv, write_dataset
+from skyledger.operators.reshape import column_names, pivot_wide
+from skyledger.plans import cases, companies, environment, esg, jobs, prices, sheets, traffic
+from skyledger.session import shared_path
+from skyledger.sources.files import read_csv, write_csv
+from skyledger.sources.store import TableSet
 from skyledger.sources.tables import read_raw
 
 MOVEMENTS_CATEGORY = "Flugbewegungen (an + ab)"
@@ -217,10 +219,11 @@ def flights_by_year_wide(monthly: DataFrame, years, prefix: str = "flights_") ->
 
 
 def cases_wide(daily: DataFrame, countries, prefix: str = "new_cases_") -> DataFrame:
-    """Daily rows with one new-case column per listed country."""
+    """Daily rows with one new-case column per listed country.  A country with
+    several rows on a day has their sum, as in the yearly totals."""
     names = list(countries)
-    return pivot_wide(daily, "date", "country", "new_cases", names,
-                      [f"{prefix}{i}" for i in range(len(names))])
+    once = daily.groupBy("date", "country").agg(F.sum("new_cases").alias("new_cases"))
+    return pivot_wide(once, "date", "country", "new_cases", names, column_names(names, prefix))
 
 
 def monthly_flights_wide(spark: SparkSession, root: str, company_ids: Sequence[int] | None = None
@@ -293,17 +296,18 @@ STAGED_SCHEMAS = {
 }
 
 
-def stage_tables(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Replace each staged table under ``out``, with its declared columns, and
-    count its rows."""
-    datasets = {STAGED_TABLES[k]: build(spark, root).to(StructType.fromDDL(STAGED_SCHEMAS[k]))
-                for k, build in STAGED_BUILDERS.items()}
-    return load_manifest(spark, datasets, out)
+def stage_tables(tables: TableSet, root: str) -> None:
+    """Add each staged table, with its declared columns, to the run's tables."""
+    for name, build in STAGED_BUILDERS.items():
+        tables.write(STAGED_TABLES[name], build(tables.spark, root).to(StructType.fromDDL(STAGED_SCHEMAS[name])))
 
 
-def load_staged_tables(spark: SparkSession, root: str) -> DataFrame:
-    from skyledger.session import scratch_path
-    return stage_tables(spark, root, scratch_path(spark, "staged"))
+def load_staged_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replace each staged table under ``out`` (by default a fixed folder under
+    the checkpoint root) and count its rows."""
+    tables = TableSet(spark, out or shared_path(spark, "staged"))
+    stage_tables(tables, root)
+    return tables.commit()
 
 
 def column_report(table: DataFrame, name: str) -> DataFrame:
@@ -319,69 +323,55 @@ def column_report(table: DataFrame, name: str) -> DataFrame:
     return table.agg(F.array(*[about(*c) for c in table.dtypes]).alias("columns")).select(F.inline("columns"))
 
 
-def load_files(spark: SparkSession, datasets: dict[str, DataFrame], out: str) -> DataFrame:
-    """Store datasets as CSV files under ``out``, load each into a table of
-    that name with its declared columns, and report what arrived."""
-    loaded = []
+def load_files(tables: TableSet, datasets: dict[str, DataFrame]) -> DataFrame:
+    """Store datasets as CSV files, load each into a table of that name with
+    its declared columns, and report what arrived."""
+    spark, loaded = tables.spark, []
     for name, df in datasets.items():
-        stored = read_csv(spark, write_csv(df, f"{out}/files/{name}"), STAGED_SCHEMAS[name])
-        table = spark.read.parquet(write_dataset(stored, f"{out}/tables/{name}"))
-        loaded.append(column_report(table, name))
+        file = write_csv(df, tables.path(f"files/{name}"))
+        loaded.append(column_report(tables.write(name, read_csv(spark, file, STAGED_SCHEMAS[name])), name))
+    tables.commit()
     return reduce(DataFrame.unionByName, loaded)
 
 
-def load_stored_files(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned datasets by way of CSV files into typed tables."""
-    from skyledger.session import scratch_path
+def load_stored_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The cleaned datasets by way of CSV files into typed tables under ``out``
+    (by default a fixed folder under the checkpoint root)."""
     builders = STAGED_BUILDERS | {"esg_ratings": esg.esg_ratings}
-    return load_files(spark, {k: build(spark, root) for k, build in builders.items()},
-                      scratch_path(spark, "stored_files"))
+    return load_files(TableSet(spark, out or shared_path(spark, "stored_files")),
+                      {k: build(spark, root) for k, build in builders.items()})
 
 
 def refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Rebuild the staged tables and the four report tables under ``out``.
+    """Rebuild the staged tables, the four report tables and the side tables
+    under ``out``.
 
     The staged tables are written first and the reports are computed from
     the stored tables, so the expensive cleaning runs once and each report
-    has a short lineage.  Every table is replaced; a rerun gives the same
-    tables.  Returns ``(table_name, rows)`` for all tables written.
+    has a short lineage.  All tables are replaced together at the end; until
+    then, and if the run stops, readers see those of the run before.  Returns
+    ``(table_name, rows)`` for all tables written.
     """
-    out = out.rstrip("/")
-    staged = stage_tables(spark, root, f"{out}/staged")
-
-    def read(name: str) -> DataFrame:
-        return spark.read.parquet(f"{out}/staged/{name}")
-
+    tables = TableSet(spark, out)
+    stage_tables(tables, root)
+    jobs.write_esg_table(tables, root)
+    staged = tables.tables
     sites = _sites(spark, root)
-    site_countries = sites.select("country").distinct()
-    daily = cases.cases_in_site_countries(read("case_counts"), site_countries) \
-                 .select("country", "date", "new_cases")
-    write_dataset(daily, f"{out}/reports/agg_covid")
-    daily = spark.read.parquet(f"{out}/reports/agg_covid")
-    monthly = monthly_flights_of(read("daily_flights"), read("monthly_traffic"), sites)
-    write_dataset(monthly, f"{out}/reports/agg_flights")
-    monthly = spark.read.parquet(f"{out}/reports/agg_flights")
-    price_rows = read("share_prices")
-    write_dataset(prices.monthly_mean_close(price_rows), f"{out}/reports/agg_share_price")
-    from skyledger.plans import jobs
-    esg_counts = jobs.write_esg_table(spark, root, f"{out}/staged")
-    ratings = read("esg_ratings")
-    report = summary(read("airport"), ratings, prices.close_stats(price_rows),
-                     cases.yearly_cases(daily), flights_by_year(monthly),
-                     environment.co2_totals(environment.scope_rows(read("airport_env_ind"), sites)))
-    write_dataset(report, f"{out}/reports/agg_airport_summary")
-    counts = [spark.read.parquet(f"{out}/reports/{n}").select(
-                  F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("rows"))
-              for n in ["agg_airport_summary", "agg_share_price", "agg_covid", "agg_flights"]]
-    side = [esg_counts,
-            jobs.write_profile_records(spark, root, f"{out}/pages"),
-            jobs.write_outlier_side_table(spark, root, f"{out}/side")]
-    result = staged
-    for c in counts + side:
-        result = result.unionByName(c)
-    return result
+    daily = tables.write("agg_covid", cases.cases_in_site_countries(
+        staged["case_counts"], sites.select("country").distinct()).select("country", "date", "new_cases"))
+    monthly = tables.write("agg_flights", monthly_flights_of(
+        staged["daily_flights"], staged["monthly_traffic"], sites))
+    tables.write("agg_share_price", prices.monthly_mean_close(staged["share_prices"]))
+    tables.write("agg_airport_summary", summary(
+        staged["airport"], staged["esg_ratings"], prices.close_stats(staged["share_prices"]),
+        cases.yearly_cases(daily), flights_by_year(monthly),
+        environment.co2_totals(environment.scope_rows(staged["airport_env_ind"], sites))))
+    for write in (jobs.write_profile_records, jobs.write_outlier_side_table, jobs.write_quotes,
+                  jobs.write_company_layers):
+        write(tables, root)
+    return tables.commit()
 
 
 def refresh_reports(spark: SparkSession, root: str) -> DataFrame:
-    from skyledger.session import scratch_path
-    return refresh(spark, root, scratch_path(spark, "refresh"))
+    """Rebuild all tables in a fixed folder under the checkpoint root."""
+    return refresh(spark, root, shared_path(spark, "reports"))

@@ -15,3 +15,8 @@ UNION ALL SELECT 'rejected_pages', count(*) FROM {{extract_profile_records}} m W
 UNION ALL SELECT 'company_directory', count(*) FROM {{company_directory}} n
 UNION ALL SELECT 'sigma_kept', count(*) FROM {{sigma_filter_movements}} o
 UNION ALL SELECT 'sigma_removed', count(*) FROM {{traffic_outlier_report}} p
+UNION ALL SELECT 'typed_quotes', (SELECT count(*) FROM share_quotes) - count(*) FROM {{quarantine_bad_quotes}} q
+UNION ALL SELECT 'rejected_quotes', count(*) FROM {{quarantine_bad_quotes}} r
+UNION ALL SELECT 'airport_src', count(*) FROM {{clean_company_profiles}} s
+UNION ALL SELECT 'airport_dirty', count(*) FROM {{dirtify_company_profiles}} t
+UNION ALL SELECT 'airport_stage', count(*) FROM (SELECT DISTINCT * FROM {{clean_company_profiles}}) u

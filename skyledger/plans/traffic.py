@@ -158,17 +158,22 @@ def missing_movement_days(spark: SparkSession, root: str) -> DataFrame:
     return missing_dates(_dated_by_counter(spark, root), "date", by="counter_id")
 
 
-def fill_movement_gaps(spark: SparkSession, root: str) -> DataFrame:
-    """Absent days of complete rows, with the counter's rounded monthly
-    means as stand-in counts (no outlier removal).  Rows whose date does
-    not parse open no gap and are not returned."""
-    rows = (_dated_by_counter(spark, root)
-            .filter(F.col("departures").isNotNull() & F.col("arrivals").isNotNull())
-            .select("counter_id", "date", *COUNTS))
+def movement_gaps(raw: DataFrame) -> DataFrame:
+    """Absent days of each counter with its rounded monthly means as stand-in
+    counts.  A day is present if its current row, with fused cells split, has
+    both counts, whatever their size."""
+    rows = (current_movements(raw, ["counter_id", "date", *COUNTS], repair=True)
+            .filter(F.col("departures").isNotNull() & F.col("arrivals").isNotNull()))
     filled = fill_date_gaps(rows, "date", COUNTS, by="counter_id", flag="_added")
     return filled.filter("_added").select("counter_id", "date", *COUNTS)
 
 
+def fill_movement_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Days that a counter lacks between its first and last one, with stand-in
+    counts (no outlier removal)."""
+    return movement_gaps(movements(spark, root))
+
+
 def series_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per counter: span, days present and absent, repeated rows, blanks.
 

@@ -68,3 +68,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/skyledger/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def shared_path(spark: SparkSession, name: str) -> str:
+    """A fixed folder under the shared checkpoint root, the same in every run."""
+    return f"{checkpoint_root(spark)}/skyledger/{name}"

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.sources.store import TableSet
+
 # How CSV files write NULL, to tell it from empty text.
 NULL_TEXT = "\\N"
 
@@ -25,16 +27,23 @@ def write_dataset(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return path
 
 
+def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    names = [name for name, kind in df.dtypes if kind == "string"]
+    return df.withColumns({name: change(F.col(f"`{name}`")) for name in names}) if names else df
+
+
 def read_csv(spark: SparkSession, path: str, schema: str,
              encoding: str = "UTF-8") -> DataFrame:
     """Scan headered CSV with a declared schema.  An empty field or ``\\N`` is
-    NULL; a quoted empty field is empty text."""
-    return (spark.read.option("header", True).option("nullValue", NULL_TEXT)
+    NULL; a quoted empty field is empty text.  The text ``\\N`` itself has one
+    more backslash in the file, and so has text that is already like this."""
+    rows = (spark.read.option("header", True).option("nullValue", NULL_TEXT)
             .option("encoding", encoding)
             .option("mode", "PERMISSIVE")
             .option("multiLine", True)
             .option("escape", '"')
             .schema(schema).csv(path))
+    return _texts(rows, lambda c: F.regexp_replace(c, r"^\\(\\+N)$", "$1"))
 
 
 def write_csv(df: DataFrame, path: str, row_id: str | None = None,
@@ -48,6 +57,7 @@ def write_csv(df: DataFrame, path: str, row_id: str | None = None,
         from skyledger.operators.relational import with_row_id
         df = with_row_id(df, list(order_by), name=row_id)
         df = df.select(row_id, *[c for c in df.columns if c != row_id])
+    df = _texts(df, lambda c: F.regexp_replace(c, r"^(\\+N)$", r"\\$1"))
     (df.write.mode("overwrite").option("header", True).option("nullValue", NULL_TEXT)
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("encoding", encoding).option("escape", '"')
@@ -79,20 +89,9 @@ def write_layers(df: DataFrame, root: str,
 
 def load_manifest(spark: SparkSession, datasets: Mapping[str, DataFrame],
                   root: str) -> DataFrame:
-    """Replace one named table per manifest entry and count its rows.
-
-    ``datasets`` maps a table name to its dataset.  Each table is written
-    under ``<root>/<table_name>`` and its rows are counted from the stored
-    table, in one job per table.  Returns ``(table_name, rows)``.
-    """
-    counted = []
+    """Replace one named table per manifest entry, all at once, and count its
+    rows: ``(table_name, rows)``.  ``store.read_table`` reads them."""
+    tables = TableSet(spark, root)
     for name, df in datasets.items():
-        path = f"{root.rstrip('/')}/{name}"
-        write_dataset(df, path)
-        counted.append(spark.read.parquet(path).select(
-            F.lit(name).alias("table_name"),
-            F.count(F.lit(1)).alias("rows")))
-    out = counted[0]
-    for extra in counted[1:]:
-        out = out.unionByName(extra)
-    return out
+        tables.write(name, df)
+    return tables.commit()

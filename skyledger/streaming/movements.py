@@ -1,19 +1,22 @@
 """The movement feed as a Structured Streaming job.
 
-Rows of the daily movement feed arrive as files.  Each micro-batch is merged
-with the current rows of the months it touches (one row per counter and day:
-the latest ``loaded_at`` wins, ties to larger departures, then arrivals), and
-the airport-day totals of those months are recomputed.
-
-Nothing stored is ever replaced.  A batch writes its months under its own
-number and, as the last step, a commit that lists them; readers take each
-month from its latest committed batch.  A batch that stops half way is run
-again by the stream under the same number and replaces only its own files, so
-a restart neither loses nor counts anything twice.
+Rows of the daily movement feed arrive as files.  Each micro-batch keeps the
+latest row that it has for each counter and day (ties of ``loaded_at`` go to
+larger departures, then arrivals) and stores only those: a late row rewrites
+nothing.  From time to time a batch also takes up what some batches before it
+stored, so that readers never have to merge more than a few parts.
+
+Batch n takes up the parts of its last 2, 4, 8, ... batches when n + 1 is a
+multiple of that number.  Which parts make up the feed follows from the number
+of the last committed batch alone.  Stored files are never replaced, but by the
+batch that wrote them: one that stops half way is run again by the stream under
+the same number, so a restart neither loses nor counts anything twice.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,47 +26,49 @@ from skyledger.sources.tables import RAW_SCHEMAS, table_path
 
 CURRENT_COLUMNS = ["airport_code", "counter_id", "date", "departures", "arrivals",
                    "merged", "loaded_at"]
-# Files that a batch writes for each month.
-WRITERS = 4
+CURRENT_SCHEMA = ("airport_code string, counter_id bigint, date date, departures bigint, "
+                  "arrivals bigint, merged string, loaded_at timestamp_ntz")
 
 
-def _write(df: DataFrame, path: str, *partition_by: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-       .partitionBy(*partition_by).parquet(path))
+def _write(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").parquet(path)
 
 
-def _committed(spark: SparkSession, out: str, table: str, before: int | None = None) -> DataFrame:
-    """Each month of ``table`` as its latest committed batch left it."""
-    commits = spark.read.parquet(f"{out}/commits")
-    if before is not None:
-        commits = commits.filter(F.col("batch") < before)
-    latest = commits.groupBy("month").agg(F.max("batch").alias("batch"))
-    return spark.read.parquet(f"{out}/{table}").join(latest, ["batch", "month"], "left_semi")
+def _latest(rows: DataFrame) -> DataFrame:
+    return latest_per_key_sorted(rows.repartition("counter_id"), ["counter_id", "date"],
+                                 ["loaded_at", "departures", "arrivals"])
 
 
-def merge_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Fold one micro-batch into the current rows and the daily totals.
+def parts(batches: int) -> list[int]:
+    """The numbers of the batches whose parts make up the first ``batches``."""
+    found = []
+    while batches:
+        found.append(batches - 1)
+        batches &= batches - 1
+    return found
+
 
-    The first batch of a feed has number 0; every later one needs the tables
-    of those before it, and fails if they can't be read.
-    """
+def _stored(spark: SparkSession, out: str, numbers: list[int]) -> list[DataFrame]:
+    return [spark.read.schema(CURRENT_SCHEMA).parquet(f"{out}/rows/batch={n}") for n in numbers]
+
+
+def merge_batch(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Store the current rows of one micro-batch, with those of the parts that
+    it takes up, and commit it."""
     spark = batch.sparkSession
-    rows = (with_report_date(batch).filter(F.col("date").isNotNull())
-            .select(*CURRENT_COLUMNS).withColumn("month", F.trunc("date", "month")))
-    if batch_id:
-        touched = rows.select("month").distinct()
-        old = _committed(spark, out, "current", batch_id).join(touched, "month", "left_semi")
-        rows = rows.unionByName(old.select(*rows.columns))
-    merged = latest_per_key_sorted(rows.repartition("counter_id"), ["counter_id", "date"],
-                                   ["loaded_at", "departures", "arrivals"])
-    current = f"{out}/current/batch={batch_id}"
-    _write(merged.repartition("month", F.pmod("counter_id", F.lit(WRITERS))), current, "month")
-    stored = spark.read.schema(merged.schema).parquet(current)
-    totals = stored.groupBy("month", "airport_code", "date").agg(
-        F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"),
-        F.count(F.lit(1)).alias("counters"))
-    _write(totals.repartition("month"), f"{out}/totals/batch={batch_id}", "month")
-    _write(stored.select("month").distinct().coalesce(1), f"{out}/commits/batch={batch_id}")
+    rows = with_report_date(batch).filter(F.col("date").isNotNull()).select(*CURRENT_COLUMNS)
+    taken_up = sorted(set(parts(batch_id)) - set(parts(batch_id + 1)))
+    rows = reduce(DataFrame.unionByName, _stored(spark, out, taken_up), rows)
+    _write(_latest(rows), f"{out}/rows/batch={batch_id}")
+    _write(spark.createDataFrame([(batch_id,)], "last bigint").coalesce(1), f"{out}/commits/batch={batch_id}")
+
+
+def read_current(spark: SparkSession, out: str) -> DataFrame:
+    """The current row of every counter and day, as of the last committed batch."""
+    last = spark.read.schema("last bigint").parquet(f"{out}/commits").agg(F.max("last")).first()[0]
+    found = _stored(spark, out, parts(last + 1))
+    # The rows of a single part are the latest already.
+    return found[0] if len(found) == 1 else _latest(reduce(DataFrame.unionByName, found))
 
 
 def _folder_and_glob(spark: SparkSession, source: str) -> tuple[str, str | None]:
@@ -98,8 +103,9 @@ def run_feed(spark: SparkSession, source: str, out: str,
 
 
 def read_totals(spark: SparkSession, out: str) -> DataFrame:
-    return _committed(spark, out, "totals").select(
-        "airport_code", "date", "departures", "arrivals", "counters")
+    return read_current(spark, out).groupBy("airport_code", "date").agg(
+        F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"),
+        F.count(F.lit(1)).alias("counters"))
 
 
 def movement_feed_daily_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -2,10 +2,17 @@
 
 from pyspark.sql import functions as F
 
-from skyledger.plans import companies, prices, traffic
+from skyledger.plans import companies, jobs, prices, traffic
+from skyledger.sources.store import TableSet
 from compare import rows_of_spark
 
 
+def written(job, spark, root, folder):
+    tables = TableSet(spark, str(folder))
+    job(tables, root)
+    return {r.table_name: r.rows for r in tables.commit().collect()}
+
+
 def test_profile_csv_round_trip_is_exact(spark, odd, tmp_path):
     clean = companies.clean_company_profiles(spark, odd)
     back = companies.profile_roundtrip(clean, str(tmp_path / "profiles"))
@@ -13,11 +20,9 @@ def test_profile_csv_round_trip_is_exact(spark, odd, tmp_path):
     assert rows_of_spark(back) == rows_of_spark(clean)
 
 
-def test_quote_split_keeps_every_row_once(spark, odd, tmp_path):
+def test_quote_split_keeps_every_row_once(spark, odd):
     raw = prices.quotes(spark, odd)
-    typed, bad = str(tmp_path / "typed"), str(tmp_path / "bad")
-    prices.split_quotes(raw, typed, bad)
-    t, b = spark.read.parquet(typed), spark.read.parquet(bad)
+    t, b = prices.split_quotes(raw)
     assert t.count() + b.count() == raw.count()
     assert b.count() == prices.quarantine_bad_quotes(spark, odd).count()
     assert t.filter(F.col("date").isNull()).count() == 0
@@ -38,18 +43,14 @@ def test_traffic_layers(spark, sf0001, tmp_path):
 
 
 def test_company_layers(spark, odd, tmp_path):
-    from skyledger.plans import jobs
-    counts = {r.table_name: r.rows for r in
-              jobs.write_company_layers(spark, odd, str(tmp_path / "co")).collect()}
+    counts = written(jobs.write_company_layers, spark, odd, tmp_path)
     src = companies.clean_company_profiles(spark, odd)
-    assert counts["dirty"] == counts["src"] + src.agg(F.min("company_id")).join(
+    assert counts["airport_dirty"] == counts["airport_src"] + src.agg(F.min("company_id")).join(
         src, src["company_id"] == F.col("min(company_id)")).count()
-    assert counts["stage"] == src.dropDuplicates().count()
+    assert counts["airport_stage"] == src.dropDuplicates().count()
 
 
 def test_profile_records_split(spark, sf001, tmp_path):
-    from skyledger.plans import jobs
-    counts = {r.table_name: r.rows for r in
-              jobs.write_profile_records(spark, sf001, str(tmp_path / "p")).collect()}
+    counts = written(jobs.write_profile_records, spark, sf001, tmp_path)
     recs = companies.extract_profile_records(spark, sf001)
     assert counts["profile_records"] + counts["rejected_pages"] == recs.count()

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from skyledger.plans import panel, reports, traffic
+from skyledger.sources.store import TableSet
 
 JAN, FEB, MAR = dt.date(2020, 1, 31), dt.date(2020, 2, 29), dt.date(2020, 3, 31)
 
@@ -59,7 +60,7 @@ def test_files_load_unchanged_into_typed_tables(spark, tmp_path):
     df = spark.createDataFrame([(t, t, t, dt.date(2020, 1, 1), 3) for t in text],
                                reports.STAGED_SCHEMAS["monthly_traffic_from_sheets"])
     for _ in range(2):
-        got = reports.load_files(spark, {"monthly_traffic_from_sheets": df}, str(tmp_path)).collect()
+        got = reports.load_files(TableSet(spark, str(tmp_path)), {"monthly_traffic_from_sheets": df}).collect()
         assert [tuple(r)[1:] for r in got] == [
             ("company_name", "string", 5, 2, 12), ("airport", "string", 5, 2, 12), ("category", "string", 5, 2, 12),
             ("month", "date", 5, 0, None), ("amount", "bigint", 5, 0, None)]

@@ -31,7 +31,7 @@ def test_cells_and_rows_without_end_tags():
 
 
 def test_csv_gives_back_what_was_written(spark, tmp_path):
-    texts = ["  padded  ", "", None, 'a "quoted" text', "two\nlines", "a,b", "back\\slash", "plain"]
+    texts = ["  padded  ", "", None, 'a "quoted" text', "two\nlines", "a,b", "back\\slash", "\\N", "\\\\N", "\\", "plain"]
     df = spark.createDataFrame(list(enumerate(texts)), "id int, v string")
     path = files.write_csv(df, str(tmp_path / "out"))
     got = files.read_csv(spark, path, "id int, v string")
@@ -83,5 +83,5 @@ def test_feed_stopped_between_its_writes(spark, tmp_path, monkeypatch):
 
 
 def test_feed_fails_when_its_tables_cannot_be_read(spark, tmp_path):
-    with pytest.raises(Exception, match="commits"):
+    with pytest.raises(Exception, match="rows"):
         movements.merge_batch(load(spark, 2, 7), 3, str(tmp_path / "absent"))

@@ -43,7 +43,8 @@ def test_refresh_writes_all_tables(spark, sf001, tmp_path):
               reports.refresh(spark, sf001, str(tmp_path / "out")).collect()}
     assert set(counts) == set(reports.STAGED_TABLES.values()) | {
         "agg_airport_summary", "agg_share_price", "agg_covid", "agg_flights", "esg_ratings",
-        "profile_records", "rejected_pages", "company_directory", "sigma_kept", "sigma_removed"}
+        "profile_records", "rejected_pages", "company_directory", "sigma_kept", "sigma_removed",
+        "typed_quotes", "rejected_quotes", "airport_src", "airport_dirty", "airport_stage"}
     assert counts["sigma_removed"] == traffic.traffic_outlier_report(spark, sf001).count()
     again = {r.table_name: r.rows for r in
              reports.refresh(spark, sf001, str(tmp_path / "out")).collect()}
