@@ -10,11 +10,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from skyledger.plans import (cases, companies, environment, esg, panel, prices, reports,
-                             sheets, traffic)
+from skyledger.plans import (cases, companies, comparison, environment, esg, history, panel, prices,
+                             reports, sheets, traffic, trends)
 from skyledger.streaming import movements
 
-MODULES = [traffic, sheets, prices, cases, companies, environment, esg, reports, panel, movements]
+MODULES = [traffic, sheets, prices, cases, companies, environment, esg, reports, panel,
+           comparison, history, trends, movements]
 
 
 def query_functions() -> dict:

@@ -4,11 +4,13 @@ closely traffic and prices follow the cases."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.relational import union_by_position
 from skyledger.plans import cases, companies, esg, prices, reports
 from skyledger.session import scratch_path
 from skyledger.sources.files import write_dataset
@@ -85,26 +87,39 @@ def _label(text: str) -> Column:
     return F.lower(F.regexp_replace(text, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
 
 
-def company_key_map(spark: SparkSession, root: str) -> DataFrame:
-    """Each source's company keys, how many rows have them, and the company
-    that they belong to (NULL: none, so the reports leave these rows out).
+def owned_keys(source: str, rows: DataFrame, key: str, owners: DataFrame, owner_key: str,
+               compared: Callable[[str], Column]) -> DataFrame:
+    """The source's name, each of its keys, the company that owns it and how many
+    rows have it.  Both sides' keys are made comparable by ``compared``.
 
     Keys are counted before they are looked up, so a frequent key is one row."""
+    counted = (rows.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("key"))
+               .agg(F.count(F.lit(1)).alias("rows")))
+    companies_of = owners.groupBy(compared(owner_key).alias("match")).agg(F.min("company_id"))
+    return (counted.withColumn("match", compared("key")).join(companies_of, "match", "left")
+            .select(F.lit(source), "key", "min(company_id)", "rows"))
+
+
+def rated_companies(rated: DataFrame, operators: DataFrame) -> DataFrame:
+    return owned_keys("esg_ratings", rated, "airport", operators, "company_name", _name)
+
+
+KEY_MAP_COLUMNS = ["source", "key", "company_id", "rows"]
+
+
+def company_key_map(spark: SparkSession, root: str) -> DataFrame:
+    """Each source's company keys, how many rows have them, and the company
+    that they belong to (NULL: none, so the reports leave these rows out)."""
     sites, operators = (read_raw(spark, root, t) for t in ("airport_sites", "airport_operators"))
-    sheet_heads = read_raw(spark, root, "traffic_sheets").filter("row_no = 0").select(F.get("cells", F.lit(0)).alias("cell"))
-    # Source, its rows, their key, the table with the companies, its key, how both are compared.
-    lookups = [
-        ("daily_movements", read_raw(spark, root, "daily_movements"), "airport_code", sites, "airport_code", F.col),
-        ("traffic_sheets", sheet_heads, "cell", operators, "company_name", _name),
-        ("env_kpis", read_raw(spark, root, "env_kpis"), "airport", sites, "site_name", _label),
-        ("share_quotes", read_raw(spark, root, "share_quotes"), "ticker", operators, "ticker", F.col),
-        ("esg_ratings", esg.esg_ratings(spark, root), "airport", operators, "company_name", _name),
-    ]
-    found = []
-    for source, rows, key, owners, owner_key, compared in lookups:
-        counted = (rows.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("key"))
-                   .agg(F.count(F.lit(1)).alias("rows")))
-        companies_of = owners.groupBy(compared(owner_key).alias("match")).agg(F.min("company_id").alias("company_id"))
-        found.append(counted.withColumn("match", compared("key")).join(companies_of, "match", "left")
-                     .select(F.lit(source).alias("source"), "key", "company_id", "rows"))
-    return reduce(DataFrame.unionByName, found)
+    heads = read_raw(spark, root, "traffic_sheets").filter("row_no = 0").select(F.get("cells", F.lit(0)).alias("cell"))
+
+    def table(name: str) -> DataFrame:
+        return read_raw(spark, root, name)
+
+    return union_by_position(
+        KEY_MAP_COLUMNS,
+        owned_keys("daily_movements", table("daily_movements"), "airport_code", sites, "airport_code", F.col),
+        owned_keys("traffic_sheets", heads, "cell", operators, "company_name", _name),
+        owned_keys("env_kpis", table("env_kpis"), "airport", sites, "site_name", _label),
+        owned_keys("share_quotes", table("share_quotes"), "ticker", operators, "ticker", F.col),
+        rated_companies(esg.esg_ratings(spark, root), operators))

@@ -234,3 +234,41 @@ def share_price_wide(spark: SparkSession, root: str, tickers: Sequence[str] | No
     if tickers is None:
         tickers = [r[0] for r in quotes(spark, root).select("ticker").distinct().sort("ticker").collect()]
     return close_wide(monthly, tickers)
+
+
+DIVIDEND = r"^\s*(\S+)\s+Dividend\s*$"
+
+
+def reinvested(prices_df: DataFrame, raw: DataFrame) -> DataFrame:
+    """Monthly value of 100 put into each share at its first close, when every
+    dividend buys more shares at the close of the day that it is paid.
+
+    A dividend without a close on its date is paid on the next date with one;
+    those up to the first close and after the last one are left out.  Several
+    closes on a date count as their mean, equal dividends on a date once.
+    """
+    closes = (prices_df.filter(F.col("date").isNotNull() & (F.col("close") > 0))
+              .groupBy("ticker", "date").agg(F.avg("close").alias("close")))
+    amount = to_number(F.regexp_extract("open", DIVIDEND, 1))
+    paid = (raw.select("ticker", quote_date().alias("date"), amount.alias("dividend"))
+            .filter(F.col("date").isNotNull() & (F.col("dividend") > 0)).distinct()
+            .groupBy("ticker", "date").agg(F.sum("dividend").alias("dividend")))
+    by_date = Window.partitionBy("ticker").orderBy("date")
+    closed = F.when(F.col("close").isNotNull(), F.col("date"))
+    held = F.count("close").over(by_date.rowsBetween(Window.unboundedPreceding, -1)) > 0
+    days = (closes.join(paid, ["ticker", "date"], "full")
+            .select("ticker", "close", F.when(held, F.col("dividend")).alias("dividend"),
+                    F.first(closed, ignorenulls=True).over(
+                        by_date.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("date"))
+            .filter("date IS NOT NULL").groupBy("ticker", "date")
+            .agg(F.max("close").alias("close"), F.coalesce(F.sum("dividend"), F.lit(0.0)).alias("dividend")))
+    growth = F.sum(F.log1p(F.col("dividend") / F.col("close"))).over(by_date)
+    valued = days.withColumn("value", 100 * F.exp(growth) * F.col("close") / F.first("close").over(by_date))
+    return valued.groupBy("ticker", F.last_day("date").alias("month_end")).agg(
+        F.max_by("close", "date").alias("close"), F.sum("dividend").alias("dividends"),
+        F.max_by("value", "date").alias("value"))
+
+
+def total_return_index(spark: SparkSession, root: str) -> DataFrame:
+    """What 100 invested in each share became month by month, dividends included."""
+    return reinvested(clean_share_prices(spark, root), quotes(spark, root))

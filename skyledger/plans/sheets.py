@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import month_number
 from skyledger.operators.grid import label_blocks, slice_grid
 from skyledger.operators.relational import with_row_id
+from skyledger.session import shared_path
+from skyledger.sources.store import replace_table
 from skyledger.sources.tables import read_raw
 
 # Header rows (0-based) of the yearly regions and the year each one holds.
@@ -118,3 +120,44 @@ def sheet_category_totals(spark: SparkSession, root: str) -> DataFrame:
     """Yearly sheet totals per company, airport label and category
     (passengers, movements, freight, transfer and local passengers)."""
     return category_totals(monthly_traffic_from_sheets(spark, root))
+
+
+def repair_months(facts: DataFrame, k: float = 2.0) -> DataFrame:
+    """One amount per series (company, airport label and category) and month,
+    without zeros, conflicting and implausibly high amounts, and with stand-ins
+    for what is then missing between a series' first and last month.
+
+    Of several amounts the smallest but zero counts; those above the mean plus
+    ``k`` standard deviations of their series go.  A stand-in is the mean of the
+    nearest amounts before and after.  ``reported`` keeps the smallest amount of
+    the input.  A series has one row a month, so its windows stay small.
+    """
+    series = ["company_name", "airport", "category"]
+    whole, by_month = Window.partitionBy(*series), Window.partitionBy(*series).orderBy("month")
+    amount = F.col("amount")
+    rows = (facts.groupBy(*series, "month")
+            .agg(F.min("amount").alias("reported"), F.min(F.when(amount != 0, amount)).alias("amount")))
+    high = amount > F.avg("amount").over(whole) + k * F.stddev_samp("amount").over(whole)
+    rows = rows.withColumn("high", high).withColumn("amount", F.when(~F.coalesce("high", F.lit(False)), amount))
+    # Months without a row at all, up to the row after them.
+    following = F.add_months(F.lead("month").over(by_month), -1)
+    rows = (rows.withColumn("last", F.greatest("month", following))
+            .select(*series, "reported", "amount", F.col("month").alias("own"),
+                    F.explode(F.expr("sequence(month, last, interval 1 month)")).alias("month")))
+    own = F.col("month") == F.col("own")
+    rows = rows.withColumns({c: F.when(own, F.col(c)) for c in ("reported", "amount")})
+    before = F.last("amount", ignorenulls=True).over(by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    after = F.first("amount", ignorenulls=True).over(by_month.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    return (rows.withColumns({"before": before, "after": after})
+            .filter("before IS NOT NULL AND after IS NOT NULL")
+            .select(*series, "month", F.coalesce("amount", F.bround(
+                (F.col("before") + F.col("after")).cast("decimal(20,0)") / 2).cast("bigint")).alias("amount"),
+                "reported", F.col("amount").isNull().alias("imputed")))
+
+
+def repair_monthly_traffic(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The sheets' monthly figures with missing and implausible months replaced,
+    written as a table under ``out`` (by default a fixed folder under the
+    checkpoint root) and read back."""
+    return replace_table(spark, out or shared_path(spark, "tables"), "repaired_monthly_traffic",
+                         repair_months(monthly_traffic_from_sheets(spark, root)))

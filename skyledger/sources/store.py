@@ -53,6 +53,14 @@ class TableSet:
             for name, table in self.tables.items()])
 
 
+def replace_table(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
+    """Store ``df`` as the new content of a single table and read it back."""
+    tables = TableSet(spark, root)
+    stored = tables.write(name, df)
+    tables.commit()
+    return stored
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Table ``name`` as the latest commit under ``root`` left it."""
     root = root.rstrip("/")

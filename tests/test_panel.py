@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from skyledger.plans import panel, reports, traffic
-from skyledger.sources.store import TableSet
+from skyledger.sources.store import TableSet, read_table
 
 JAN, FEB, MAR = dt.date(2020, 1, 31), dt.date(2020, 2, 29), dt.date(2020, 3, 31)
 
@@ -64,7 +64,7 @@ def test_files_load_unchanged_into_typed_tables(spark, tmp_path):
         assert [tuple(r)[1:] for r in got] == [
             ("company_name", "string", 5, 2, 12), ("airport", "string", 5, 2, 12), ("category", "string", 5, 2, 12),
             ("month", "date", 5, 0, None), ("amount", "bigint", 5, 0, None)]
-    table = spark.read.parquet(f"{tmp_path}/tables/monthly_traffic_from_sheets")
+    table = read_table(spark, str(tmp_path), "monthly_traffic_from_sheets")
     assert sorted(r.airport or "" for r in table.collect()) == sorted(t or "" for t in text)
 
 
