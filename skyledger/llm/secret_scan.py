@@ -10,6 +10,8 @@ the random strings.  All of it runs as Spark expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,31 +31,53 @@ CANDIDATE = f"(?<!{IDENTIFIER[:-1]}){IDENTIFIER[:-1]}{{16,}}"
 LEAST_RATIO = 1.0
 
 
-def spans(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column:
-    """Start, end and text of all matches, leftmost first and without overlap,
-    whose ``group`` has at least ``least`` characters.
+# Values that are folded one after the other before whole blocks are.
+BLOCK = 256
 
-    Positions add up from the lengths of the matches and of what lies between.
-    """
-    between, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    parts = F.arrays_zip(between.alias("gap"), matches.alias("all"),
-                         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("part"))
-    none = F.array().cast("array<struct<start:int,end:int,found:string,size:int>>")
 
-    def step(done: Column, x: Column) -> Column:
-        start = done["at"] + F.length(x["gap"])
-        end = start + F.coalesce(F.length(x["all"]), F.lit(0))
-        own = F.struct(start.alias("start"), end.alias("end"), x["all"].alias("found"),
-                       F.length(x["part"]).alias("size"))
-        return F.struct(end.alias("at"), F.when(F.length(x["part"]) >= least, F.concat(done["spans"], F.array(own)))
-                        .otherwise(done["spans"]).alias("spans"))
+def preceding(df: DataFrame, name: str, values: str, start: int, fold: Callable[[Column, Column], Column]) -> DataFrame:
+    """Add ``name``: for each place of the array ``values``, all earlier values
+    folded together, beginning with ``start``.
+
+    Results are collected in blocks, and blocks in one more round, because adding
+    to a long array copies it."""
+    def scan(block: Column) -> Column:
+        return F.aggregate(block, F.array(F.lit(start)), lambda done, x: F.concat(
+            done, F.array(fold(F.element_at(done, -1), x))))
+
+    size = F.size(values)
+    starts = F.sequence(F.lit(1), F.greatest(size, F.lit(1)), F.lit(BLOCK))
+    df = df.withColumn("_blocks", F.transform(starts, lambda i: scan(F.slice(values, i, F.lit(BLOCK)))))
+    before = scan(F.transform("_blocks", lambda b: F.element_at(b, -1)))
+    joined = F.zip_with("_blocks", F.slice(before, F.lit(1), F.size("_blocks")), lambda b, o: F.transform(
+        F.slice(b, F.lit(1), F.size(b) - 1), lambda x: fold(o, x)))
+    return df.withColumn(name, F.flatten(joined)).drop("_blocks")
+
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda x: x["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+def with_spans(df: DataFrame, name: str, pattern: str, group: int = 0, least: int = 0, text: str = "own") -> DataFrame:
+    """Add ``name``: start, end and text of all matches, leftmost first and without
+    overlap, whose ``group`` has at least ``least`` characters.
+
+    Positions add up from the lengths of the matches and of what lies between.
+    """
+    between = F.split(text, pattern, -1)
+    matches, groups = (F.regexp_extract_all(text, F.lit(pattern), F.lit(g)) for g in (0, group))
+    parts = F.transform(F.arrays_zip(between.alias("gap"), matches.alias("found"), groups.alias("part")), lambda x: F.struct(
+        F.length(x["gap"]).alias("gap"), x["found"].alias("found"), F.length(x["part"]).alias("size")))
+    df = df.withColumn("_parts", F.when(F.col(text).rlike(pattern), parts).otherwise(
+        F.array().cast("array<struct<gap:int,found:string,size:int>>")))
+    df = df.withColumn("_widths", F.transform("_parts", lambda x: x["gap"] + F.coalesce(F.length(x["found"]), F.lit(0))))
+    df = preceding(df, "_before", "_widths", 0, lambda a, b: a + b)
+    placed = F.zip_with("_parts", "_before", lambda x, before: F.struct(
+        (before + x["gap"]).alias("start"), (before + x["gap"] + F.length(x["found"])).alias("end"),
+        x["found"].alias("found"), x["size"].alias("size")))
+    return df.withColumn(name, F.filter(placed, lambda x: x["size"] >= least)).drop("_parts", "_widths", "_before")
 
 
 def _exact(df: DataFrame) -> DataFrame:
-    return df.withColumns({kind: spans(F.col("own"), *rule) for kind, *rule in PATTERNS})
+    for kind, *rule in PATTERNS:
+        df = with_spans(df, kind, *rule)
+    return df
 
 
 def _steps(token: Column) -> Column:
@@ -100,6 +124,24 @@ def labelled(docs: DataFrame, text: str = "text", most: int = 5000) -> DataFrame
     return secrets.union(words.filter(~F.col("token").rlike("[0-9]")).withColumn("is_random", F.lit(False)))
 
 
+def _apart(df: DataFrame, name: str, others: list[str]) -> DataFrame:
+    """Keep the spans of ``name`` that overlap none of the ``others``.
+
+    By start, a span overlaps an earlier one that ends behind its start, or the
+    next one if that starts before its end: spans of ``name`` don't overlap."""
+    ends = lambda kind, own: F.transform(kind, lambda x: F.struct(
+        x["start"].alias("start"), F.lit(own).alias("own"), x["end"].alias("end")))
+    df = df.withColumn("_all", F.array_sort(F.concat(ends(name, True), *[ends(kind, False) for kind in others])))
+    df = df.withColumn("_ends", F.transform("_all", lambda x: F.when(x["own"], 0).otherwise(x["end"])))
+    df = preceding(df, "_reached", "_ends", 0, F.greatest)
+    following = F.slice("_all", F.lit(2), F.greatest(F.size("_all"), F.lit(1)))
+    free = F.zip_with(F.arrays_zip(F.col("_all").alias("x"), F.col("_reached").alias("reached")), following, lambda a, b: F.struct(
+        a["x"]["start"].alias("start"), a["x"]["end"].alias("end"),
+        (a["x"]["own"] & (a["reached"] <= a["x"]["start"])
+         & (F.coalesce(b["own"], F.lit(True)) | (b["start"] >= a["x"]["end"]))).alias("free")))
+    return df.withColumn(name, F.filter(free, lambda x: x["free"])).drop("_all", "_ends", "_reached")
+
+
 def scan(docs: DataFrame, ratios: list[float], text: str = "text") -> DataFrame:
     """Add ``secrets``: kind, start and end (code points, end exclusive) of
     every finding, by start and then kind.
@@ -109,17 +151,14 @@ def scan(docs: DataFrame, ratios: list[float], text: str = "text") -> DataFrame:
     or empty text has none.
     """
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
-    df = _exact(packed(docs, own=text_or_empty(text))).withColumn("long", spans(F.col("own"), CANDIDATE))
+    df = with_spans(_exact(packed(docs, own=text_or_empty(text))), "long", CANDIDATE)
     kinds = [kind for kind, *_ in PATTERNS]
-    df = df.withColumn("base", F.concat(*kinds))
 
     def is_random(x: Column) -> Column:
         total = F.aggregate(_steps(x["found"]), F.lit(0.0), lambda a, s: a + F.get(table, s))
-        return (x["found"].rlike("[A-Za-z]")
-                & ~F.exists("base", lambda b: (b["start"] < x["end"]) & (b["end"] > x["start"]))
-                & (total >= LEAST_RATIO * (F.length(x["found"]) - 1)))
+        return x["found"].rlike("[A-Za-z]") & (total >= LEAST_RATIO * (F.length(x["found"]) - 1))
 
-    df = df.withColumn("random", F.filter("long", is_random))
+    df = _apart(df.withColumn("random", F.filter("long", is_random)), "random", kinds)
 
     def named(place: int, kind: str) -> Column:
         return F.transform(kind, lambda x: F.struct(

@@ -249,3 +249,35 @@ def test_likelihood_of_rarer_words_depends_on_their_neighbours(spark):
     every = np.arange(len(model.kinds))
     around = np.repeat(model.numbers("w101 w102 w104 w105")[:, None], len(every), axis=1)
     assert math.isclose(np.exp(model.predict(around, every)).sum(), 1, rel_tol=1e-3)
+
+
+# The credentials are random strings made up for the test.
+def test_exact_secrets_equal_plain_patterns(spark):
+    draw = random.Random(9)
+    bits = ["secret=", "api_key: '", "AKIA", "ABCDEFGH12345678", "0123456789abcdef", "é ", "token", "-", ".", "\n", "x", "Zq9"]
+    some = ["".join(draw.choices(bits, k=draw.choice([0, 5, 40, 900]))) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(some)), "doc_id long, text string")
+    got = secret_scan.scan(docs, secret_scan.learn(secret_scan.labelled(docs))).collect()
+    for r in got:
+        want = [(m.start(), m.end()) for _, pattern, group, least in secret_scan.PATTERNS
+                for m in re.finditer(pattern.replace("(?i:(password|passwd|secret|token|api_?key))",
+                                                     "((?i:password|passwd|secret|token|api_?key))"), r.text)
+                if len(m[group]) >= least]
+        assert sorted((s.start, s.end) for s in r.secrets if s.kind != "random") == sorted(want)
+        for s in r.secrets:
+            if s.kind == "random":
+                assert all(end <= s.start or start >= s.end for start, end in want)
+
+
+def test_many_long_strings_take_linear_time(spark):
+    import time
+    draw = random.Random(10)
+    word = lambda: "".join(draw.choices("abcdefghijklmnopQRSTUVWXYZ0123456789", k=18))
+    took = []
+    for n in (20_000, 20_000, 100_000):
+        docs = spark.createDataFrame([(" ".join(word() for _ in range(n)),)], "text string")
+        ratios = [1.0] * len(secret_scan.LETTERS) ** 2
+        start = time.perf_counter()
+        assert secret_scan.scan(docs, ratios).selectExpr("size(secrets)").first()[0] == n
+        took.append(time.perf_counter() - start)
+    assert took[2] < 12 * took[1]
