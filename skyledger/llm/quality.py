@@ -8,12 +8,10 @@ own functions on the arrays of a document's lines and words.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.boilerplate import NOTICES, PAGE
 from skyledger.llm.rows import SPACES, WORD, packed, unpacked
 
 SYMBOLS = "[#*$%&|<>]"
@@ -24,10 +22,17 @@ MOST_REPEATED = 20
 # The share of characters that a document may lose with its bad lines.
 MOST_LOST = 0.5
 
-# Phrases that mark a short line as boilerplate of a web page.
-BOILERPLATE = ("all rights reserved", "cookie", "privacy policy", "terms of use",
-               "terms of service", "enable javascript", "click here", "sign up", "log in",
-               "subscribe to", "share this", "lorem ipsum")
+def _any_of(phrases: dict[str, tuple[str, ...]]) -> str:
+    """A pattern for any of the phrases as whole words."""
+    every = sorted({phrase for own in phrases.values() for phrase in own})
+    return r"(?<![\p{L}\p{N}])(?:" + "|".join(every) + r")(?![\p{L}\p{N}])"
+
+
+NOTICE = _any_of(NOTICES)
+NOTICE_OR_PAGE = _any_of({"notices": sum(NOTICES.values(), ()), "page": sum(PAGE.values(), ())})
+# A line of up to so many words is boilerplate if it has a notice; a longer one,
+# of up to so many characters, needs a second sign.
+SHORT_NOTICE = 8
 LONGEST_BOILERPLATE = 200
 
 _END = r"[\x20\t\r]*+(?:\n\s*+|\z)"
@@ -53,10 +58,10 @@ def line_is_text(line: Column) -> Column:
     signs = F.regexp_count(line, F.lit(r"[#*$%&|<>!=~^_]"))
     bars = F.regexp_count(line, F.lit(r"[|»›>]"))
     small = F.lower(line)
-    phrase = reduce(or_, [small.contains(p) for p in BOILERPLATE])
+    notice = small.rlike(NOTICE) & ((words <= SHORT_NOTICE) | (F.regexp_count(small, F.lit(NOTICE_OR_PAGE)) > 1))
     # Cheap tests come first: most lines have no signs at all.
     return ~((signs > 2) & (2 * signs > words + 2) | (bars >= 2) & (4 * bars >= words)
-             | (F.length(line) <= LONGEST_BOILERPLATE) & phrase
+             | (F.length(line) <= LONGEST_BOILERPLATE) & notice
              | (words > LONGEST_HEADING) & line.rlike(r"\p{Lu}{2}") & ~line.rlike(r"\p{Ll}"))
 
 

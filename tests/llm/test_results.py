@@ -281,3 +281,17 @@ def test_many_long_strings_take_linear_time(spark):
         assert secret_scan.scan(docs, ratios).selectExpr("size(secrets)").first()[0] == n
         took.append(time.perf_counter() - start)
     assert took[2] < 12 * took[1]
+
+
+def test_boilerplate_needs_whole_words_and_a_second_sign(spark):
+    good = ["The catalog includes maps of the harbour, and every visitor may take one home without paying.",
+            "Bake each cookie for nine minutes until its edges turn brown, then let them cool on a rack.",
+            "The clerk asked her to log in the parcels that had come by boat before the storm reached us."]
+    line = "Der Hafen öffnete früh, und drei Boote fuhren hinaus, bevor der Regen am Nachmittag begann."
+    bad = ["Alle Rechte vorbehalten", "Diese Website verwendet Cookies, damit wir Ihnen die besten Inhalte zeigen können.",
+           "Tous droits réservés.", "Notre site utilise des cookies pour mesurer le nombre de visites de chaque page.",
+           "Todos los derechos reservados", "Lea nuestra política de privacidad antes de usar este sitio por primera vez, por favor.",
+           "We use cookies to give you the best experience on our website every time that you visit."]
+    got = quality.judge(spark.createDataFrame([(t,) for t in good] + [(f"{line}\n{t}",) for t in bad], "text string")).collect()
+    assert all(r.kept and r.cleaned == r.text for r in got if r.text in good)
+    assert [r.cleaned for r in got[len(good):]] == [line] * len(bad)
