@@ -54,7 +54,8 @@ def _buckets(codes: np.ndarray) -> Iterator[np.ndarray]:
 def _blocks(texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Texts strung together, each followed by two spaces: the documents'
     numbers, where their characters start and end, and the characters.  A text
-    longer than a block comes in several parts."""
+    longer than a block comes in several parts, each followed by the next two
+    characters instead, so that no n-gram is lost between them."""
     numbers, starts, ends, parts, at = [], [], [], [], 0
     gap = np.full(2, 32, dtype=np.uint32)
     for number, text in enumerate(texts):
@@ -63,7 +64,8 @@ def _blocks(texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
             numbers.append(number)
             starts.append(at)
             ends.append(at + len(codes))
-            parts += [codes, gap]
+            after = _codes(text[begin + BLOCK:begin + BLOCK + 2])[:2]
+            parts += [codes, after, gap[len(after):]]
             at += len(codes) + 2
             if at >= BLOCK:
                 yield np.array(numbers), np.array([starts, ends]), np.concatenate(parts)
@@ -77,9 +79,11 @@ def _count_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for language, rows in batch.groupby("language"):
             total = counts.setdefault(language, np.zeros(BUCKETS, dtype=np.int64))
-            for _, _, codes in _blocks(rows["text"]):
+            for _, (_, ends), codes in _blocks(rows["text"]):
+                inside = np.ones(len(codes), dtype=bool)
+                inside[ends] = inside[ends + 1] = False
                 for buckets in _buckets(codes):
-                    total += np.bincount(buckets, minlength=BUCKETS)
+                    total += np.bincount(buckets[inside[:-2]], minlength=BUCKETS)
     for language, total in counts.items():
         seen = np.flatnonzero(total)
         if len(seen):
@@ -91,23 +95,24 @@ def fit(docs: DataFrame, text: str = "text", label: str = "lang",
         per_language: int = 2000) -> LanguageModel:
     """Learn from documents with a text and a label.
 
-    About ``per_language`` documents of each language are used (all of them
-    where there are fewer), chosen by a hash of the row; texts are read whole.
+    About ``per_language`` different texts of each language are used (all of
+    them where there are fewer), chosen by their hash; they are read whole.
     Documents whose text or label is NULL teach nothing.  Without any labelled
     document the model knows no language.  ``label`` is expected to hold
     language codes: up to a few thousand different values.
     """
     rows = (packed(in_small_batches(docs), text=text, language=label)
             .filter(F.col("text").isNotNull() & F.col("language").isNotNull()))
-    found = {r["language"]: r["n"] for r in
-             rows.groupBy("language").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counted = rows.groupBy("language").agg(
+        F.count(F.lit(1)).alias("n"), F.approx_count_distinct("text").alias("texts")).collect()
+    found = {r["language"]: r["n"] for r in counted}
     languages = sorted(found)
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
-    share = F.create_map(*[F.lit(x) for k in languages
-                           for x in (k, min(1.0, per_language / found[k]))])
-    drawn = F.pmod(F.xxhash64("row"), F.lit(1_000_003)) < share[F.col("language")] * 1_000_003
-    counts = (rows.filter(drawn).select("language", "text")
+    share = F.create_map(*[F.lit(x) for r in counted
+                           for x in (r["language"], min(1.0, per_language / max(1, r["texts"])))])
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("language")] * 1_000_003
+    counts = (rows.filter(drawn).select("language", "text").distinct()
               .mapInPandas(_count_buckets, "language string, bucket int, n long")
               .groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas())
     table = np.full((BUCKETS, len(languages)), 0.5)

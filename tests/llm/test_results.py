@@ -295,3 +295,23 @@ def test_boilerplate_needs_whole_words_and_a_second_sign(spark):
     got = quality.judge(spark.createDataFrame([(t,) for t in good] + [(f"{line}\n{t}",) for t in bad], "text string")).collect()
     assert all(r.kept and r.cleaned == r.text for r in got if r.text in good)
     assert [r.cleaned for r in got[len(good):]] == [line] * len(bad)
+
+
+def test_language_blocks_lose_no_ngram(monkeypatch):
+    text = "".join(texts(11, 1, "aßİ é1", 500))
+    whole = [np.bincount(b, minlength=language.BUCKETS) for b in language._buckets(
+        np.concatenate([language._codes(text), np.full(2, 32, np.uint32)]))]
+    monkeypatch.setattr(language, "BLOCK", 7)
+    parts = [np.zeros(language.BUCKETS, dtype=int) for _ in range(3)]
+    for _, (starts, ends), codes in language._blocks([text]):
+        for total, buckets in zip(parts, language._buckets(codes)):
+            for start, end in zip(starts, ends):
+                total += np.bincount(buckets[start:end], minlength=language.BUCKETS)
+    assert all((a == b).all() for a, b in zip(whole, parts))
+
+
+def test_languages_learned_do_not_depend_on_ids(spark):
+    rows = [(k, f"{w} house {k % 50}", w) for k, w in enumerate(["the", "das", "la"] * 200)]
+    models = [language.fit(spark.createDataFrame([(k * f, *r) for k, *r in rows], "doc_id long, text string, lang string"),
+                           per_language=20) for f in (1, 77)]
+    assert (models[0].weights == models[1].weights).all() and models[0].languages == ["das", "la", "the"]
