@@ -25,21 +25,24 @@ from skyledger.llm.rows import in_small_batches, packed, text_or_empty
 LENGTH = 4096
 # Tokens that a task collects before it closes a sequence: a larger choice of
 # pieces makes exact sums more likely.
-RESERVE = 1 << 20
+RESERVE = 1 << 18
 ID_BYTES = 4
 # Characters of text whose ids a task remembers.
-REMEMBERED = 4 << 20
+REMEMBERED = 8 << 20
+# Signs that often follow a word.
+SIGNS = ".,;:!?"
 
 COLUMNS = ("start long, length long, token_ids binary, doc_tokens long, "
            "sequence_id long, offset long")
 
 
-class Encoder:
+class Encoder(dict):
     """Token ids of texts as little-endian 32-bit integers, by the tokenizers library.
 
-    ``definition`` is the content of a tokenizer file whose tokens never reach
-    across white space.  So the chunks between spaces are encoded by
-    themselves, and a repeated one only once.
+    ``definition`` is the content of a tokenizer file that puts texts in small
+    letters and whose tokens never reach across white space or from letters to
+    other signs.  So what stands between spaces is encoded by itself, and
+    remembered here.
     """
 
     def __init__(self, definition: str):
@@ -48,17 +51,29 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known, self.held = {"": b""}, 0
+        self.model, self.held = self.tokenizer.model, 0
+        # The library's own memory of words costs more than it saves beside this one.
+        self.model._resize_cache(0)
+
+    def __missing__(self, chunk: str) -> bytes:
+        word = chunk.lower().rstrip(SIGNS)
+        if not (word.isascii() and word.isalpha()):
+            ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
+            found = np.array(ids, dtype="<u4").tobytes()
+        elif word == chunk:
+            # A single word: the library need not look for others in it.
+            found = np.array([token.id for token in self.model.tokenize(word)], dtype="<u4").tobytes()
+        else:
+            found = self[word] + self[chunk[len(word):]]
+        self[chunk] = found
+        self.held += len(chunk)
+        return found
 
     def encode(self, text: str) -> bytes:
-        chunks = text.replace("\n", " ").split(" ")
-        new = list(set(chunks) - self.known.keys())
-        for chunk, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[chunk] = np.array(found.ids, dtype="<u4").tobytes()
-        ids = b"".join(map(self.known.__getitem__, chunks))
-        self.held += sum(map(len, new))
+        ids = b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
         if self.held > REMEMBERED:
-            self.known, self.held = {"": b""}, 0
+            self.clear()
+            self.held = 0
         return ids
 
 
