@@ -13,8 +13,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
-import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -31,6 +31,8 @@ ID_BYTES = 4
 REMEMBERED = 8 << 20
 # Signs that often follow a word.
 SIGNS = ".,;:!?"
+# The first character after the Latin letters of European languages.
+BEYOND_LATIN = "\u0180"
 
 COLUMNS = ("start long, length long, token_ids binary, doc_tokens long, "
            "sequence_id long, offset long")
@@ -52,17 +54,21 @@ class Encoder(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model, self.held = self.tokenizer.model, 0
+        # How the vocabulary writes the bytes of letters beyond ASCII.
+        spell = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.letters = {ord(c): spell(c)[0][0] for c in map(chr, range(128, ord(BEYOND_LATIN))) if c.isalpha()}
+        self.codes = [i.to_bytes(ID_BYTES, "little") for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
         # The library's own memory of words costs more than it saves beside this one.
         self.model._resize_cache(0)
 
     def __missing__(self, chunk: str) -> bytes:
         word = chunk.lower().rstrip(SIGNS)
-        if not (word.isascii() and word.isalpha()):
+        if not word.isalpha() or max(word) >= BEYOND_LATIN:
             ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-            found = np.array(ids, dtype="<u4").tobytes()
+            found = b"".join([self.codes[i] for i in ids])
         elif word == chunk:
             # A single word: the library need not look for others in it.
-            found = np.array([token.id for token in self.model.tokenize(word)], dtype="<u4").tobytes()
+            found = b"".join([self.codes[token.id] for token in self.model.tokenize(word.translate(self.letters))])
         else:
             found = self[word] + self[chunk[len(word):]]
         self[chunk] = found
@@ -77,6 +83,12 @@ class Encoder(dict):
         return ids
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> Encoder:
+    """The same encoder, with what it remembers, for all tasks of a Python worker."""
+    return Encoder(definition)
+
+
 def fullest(counts: dict[int, int], capacity: int) -> dict[int, int]:
     """How many pieces of each length to take so that together they come
     closest to ``capacity`` without exceeding it, from ``counts`` by length.
@@ -157,7 +169,7 @@ def pack(docs: DataFrame, definition: str, end_id: int, text: str = "text", key:
             at += size
 
     def sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, pool = Encoder(definition), Pool()
+        encoder, pool = _encoder(definition), Pool()
         number = TaskContext.get().partitionId() << 40
         full = length * ID_BYTES
         for batch in batches:

@@ -25,7 +25,7 @@ def library_ids(texts):
 
 def test_encoder_equals_the_library(monkeypatch):
     draw = random.Random(1)
-    signs = "aB é'sT1\n\t\x1c\x1f\x85\xa0 　 ßΣς日本́İ<|endoftext|>.,  "
+    signs = "aB éÉŉÿŸªµ÷Łż'sT1\n\t\x1c\x1f\x85\xa0 　 ßΣς日本́İ<|endoftext|>.,  "
     texts = ["".join(draw.choice(signs) for _ in range(draw.randint(0, 40))) for _ in range(2000)]
     texts += ["", " ", "<|endoftext|> a<|startoftext|>b", "don't we'LL", "e ́", "x" * 5000, "ΟΔΟΣ ΟΔΟΣ."]
     monkeypatch.setattr(packing, "REMEMBERED", 2000)
