@@ -67,7 +67,7 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """For every document, the one that stays of all that have its text."""
     docs = documents(spark, root).select("doc_id", "text")
-    return exact_dedup.members(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    return exact_dedup.members(docs, columns=["doc_id"]).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def document_shards(spark: SparkSession, root: str, limit: int = 8 << 20) -> DataFrame:

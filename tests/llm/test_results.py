@@ -1,5 +1,6 @@
 """Operators against plain restatements of what they compute."""
 
+import hashlib
 import math
 import os
 import random
@@ -8,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skyledger.llm import (bpe, components, exact_dedup, language, language_model, license_templates, licenses,
@@ -21,6 +23,11 @@ def texts(seed, n, letters="ab cd\n'st!é1 theing", most=60):
     return ["".join(draw.choice(letters) for _ in range(draw.randint(0, most))) for _ in range(n)]
 
 
+def str_row(row):
+    """Values as text, so that rows with None can be sorted."""
+    return tuple(map(str, row))
+
+
 def test_token_ids_equal_the_tokenizers_library():
     codec, other = bpe.Codec(bpe.read_definition(PATH)), Tokenizer.from_file(PATH)
     odd = ["<|endoftext|>a <|endoftext|>", "don't we'll", "½²٣Ⅷ", "\x1c a\x1fb", "a" * 99, "😀 é 日本語",
@@ -108,6 +115,32 @@ def test_exact_copies(spark):
         1: (2, 3, False), 2: (2, 3, True), 3: (2, 3, False), 4: (4, 1, True), 5: (5, 2, True), 6: (5, 2, False)}
 
 
+@pytest.mark.parametrize("limit, keys", [(1 << 18, None), (300, None), (300, 3), (300, 1)])
+def test_exact_copies_equal_brute_force(spark, monkeypatch, limit, keys):
+    """Small buckets divide the table, the most frequent text gets pages of its
+    own, and with few keys different texts share a chain."""
+    monkeypatch.setattr(exact_dedup, "BUCKET_BYTES", limit)
+    if keys:
+        monkeypatch.setattr(exact_dedup, "hashed", lambda text: (F.crc32(text) % keys).cast("long"))
+    draw = random.Random(limit)
+    some = texts(6, 60, "ab \n\u00a0é", 5) + [None, "the same text"]
+    rows = [(draw.choice([None, *range(90)]), draw.choice(some) if draw.random() < 0.6 else "the same  text")
+            for _ in range(400)]
+    groups = {}
+    for doc_id, text in rows:
+        groups.setdefault(re.sub(r"[\x20\x09-\x0D]", "", text or ""), []).append(
+            (-len(text or ""), doc_id is None, doc_id))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = exact_dedup.members(df, columns=["doc_id"]).collect()
+    assert sorted(r[:3] + r[4:] for r in map(str_row, got)) == sorted(map(str_row, (
+        (doc_id, min(own)[2], len(own), hashlib.sha256(text.encode()).hexdigest())
+        for text, own in groups.items() for _, _, doc_id in own)))
+    assert sorted((r.text_sha256, str(r.doc_id)) for r in got if r.kept) == sorted(
+        (hashlib.sha256(text.encode()).hexdigest(), str(min(own)[2])) for text, own in groups.items())
+    left = exact_dedup.deduplicated(df).collect()
+    assert sorted(str(r.doc_id) for r in left) == sorted(str(min(own)[2]) for own in groups.values())
+
+
 def test_repeated_words(spark):
     some = texts(5, 300, "ab   \n", 120)
     got = quality.judge(spark.createDataFrame(list(enumerate(some)), "n int, text string")).collect()
