@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import (bpe, exact_dedup, language, language_model, licenses, mixing, packing, quality,
                            secret_scan, sharding, simhash, source_terms, whitening)
+from skyledger.llm.rows import stored
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +50,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Mix the sources 3 : 1 : 2 to one and a half times the corpus, in words,
     using no document more than twice."""
-    sized = documents(spark, root).select("doc_id", "source", mixing.word_count().alias("size"))
+    sized = stored(documents(spark, root).select("doc_id", "source", mixing.word_count().alias("size")))
     return (mixing.mix(sized, F.col("size"))
             .select("doc_id", "size", "source_size", "target",
                     (F.col("size") * F.col("copies")).alias("taken")))
