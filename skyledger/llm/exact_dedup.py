@@ -63,11 +63,13 @@ def _compared(docs: DataFrame, text: str, key: str, columns: Sequence[str]) -> D
     limit = max(BUCKET_BYTES, (held.agg(F.sum("held")).first()[0] or 0) // BUCKETS)
     paged = F.col("held") > limit
     # A hash with pages of its own takes up one entry in its bucket.
-    cells = directory(held.withColumn("weight", F.when(paged, ROW_BYTES).otherwise(F.col("held"))), limit)
+    found = directory(held.withColumn("weight", F.when(paged, ROW_BYTES).otherwise(F.col("held"))), limit)
+    # Buckets are fewer than the directory's cells, and none starts with another.
+    buckets = found.select("bucket", F.col("bucket").alias("cell")).distinct()
     # At most BUCKETS hashes can each hold more than the limit.
     pages = held.filter(paged).select("key", F.ceil(F.col("held") / limit).alias("pages"))
 
-    dealt = (lookup(rows, F.broadcast(cells)).join(F.broadcast(pages), "key", "left")
+    dealt = (lookup(rows, F.broadcast(buckets)).join(F.broadcast(pages), "key", "left")
              .withColumn("page", F.pmod("draw", "pages")).repartition("bucket", "page"))
     equal = _best_first("bucket", "page", "key", "bytes")
     return dealt.withColumns({
