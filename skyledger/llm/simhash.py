@@ -7,7 +7,8 @@ differ in few bits.
 The index is a hierarchy of masked bit patterns.  Two fingerprints that differ
 in at most d bits agree on at least one of d + 1 blocks of bits, so the upper
 nodes are the patterns of one block each; a crowded node is divided by the
-blocks of its remaining bits.  Every node goes to one task.  There its
+blocks of its remaining bits, and in the end into pairs of parts, so that no
+node outgrows a task.  Every node goes to one task.  There its
 fingerprints are sorted by Gray rank, which brings similar ones together, and
 cut into leaves that carry the bits their members share.  Differences from
 those bits add up on the way down, and a leaf or member is dropped with all
@@ -81,27 +82,41 @@ def _gray_rank(code: Column) -> Column:
     return code
 
 
-def _nodes(prints: DataFrame, distance: int, levels: int = 2) -> DataFrame:
-    """Each fingerprint under every node that it belongs to, as the node's
-    ``mask`` and ``pattern``."""
+def _nodes(prints: DataFrame, distance: int, levels: int = 3) -> DataFrame:
+    """Each fingerprint under every ``node`` where it is compared.  Close
+    fingerprints share a node, and no node holds many more than 2 * CROWDED."""
     masks = _masks(0, distance)
     nodes = prints.withColumn("mask", F.explode(F.array(*[F.lit(_signed(m)) for m in masks])))
     for level in range(levels + 1):
         nodes = nodes.withColumn("pattern", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        crowded = stored(nodes.groupBy("mask", "pattern").agg(F.count(F.lit(1)).alias("n"))
+                         .filter(F.col("n") > CROWDED))
+        if crowded.isEmpty():
+            return nodes.select("fingerprint", F.xxhash64("mask", "pattern").alias("node"))
+        nodes = nodes.join(crowded, ["mask", "pattern"], "left")
         if level == levels:
-            return nodes
+            return _in_parts(nodes)
         below = {m: [m | part for part in _masks(m, distance)] for m in masks}
         children = F.create_map(*[x for m, inner in below.items() for x in (
             F.lit(_signed(m)), F.array(*[F.lit(_signed(i)) for i in inner]))])
-        crowded = (nodes.groupBy("mask", "pattern").agg(F.count(F.lit(1)).alias("n"))
-                   .filter(F.col("n") > CROWDED))
-        nodes = (nodes.join(crowded, ["mask", "pattern"], "left")
-                 .select("fingerprint", F.explode(F.when(F.col("n").isNull(), F.array("mask"))
-                                                  .otherwise(children[F.col("mask")])).alias("mask")))
+        nodes = nodes.select("fingerprint", F.explode(
+            F.when(F.col("n").isNull(), F.array("mask")).otherwise(children[F.col("mask")])).alias("mask"))
         # Nodes that were not crowded keep their mask and are never crowded later.
         masks = [i for inner in below.values() for i in inner]
 
 
+def _in_parts(nodes: DataFrame) -> DataFrame:
+    """Nodes with ``n`` fingerprints (NULL: few) that more bits don't divide are
+    dealt to parts, and every two parts become a node of their own."""
+    parts = F.ceil(F.col("n") / CROWDED)
+    own = F.pmod(F.xxhash64("fingerprint"), parts)
+    others = F.array_remove(F.sequence(F.lit(0).cast("long"), parts - 1), own)
+    return (nodes.withColumn("own", own)
+            .withColumn("other", F.explode_outer(F.when(F.col("n").isNotNull(), others)))
+            .select("fingerprint", F.xxhash64("mask", "pattern", F.least("own", "other"),
+                                              F.greatest("own", "other")).alias("node")))
+
+
 def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For counts (2, 3): the owners 0 0 1 1 1 and the places 0 1 0 1 2."""
     owner = np.repeat(np.arange(len(counts)), counts)
@@ -162,7 +177,7 @@ def links(prints: DataFrame, distance: int = 3) -> DataFrame:
         held = None
         for batch in batches:
             held = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            last = (held["mask"] == held["mask"].iloc[-1]) & (held["pattern"] == held["pattern"].iloc[-1])
+            last = held["node"] == held["node"].iloc[-1]
             whole, held = held[~last], held[last]  # the last node may go on in the next batch
             if len(whole):
                 yield found(whole)
@@ -170,12 +185,11 @@ def links(prints: DataFrame, distance: int = 3) -> DataFrame:
             yield found(held)
 
     def found(rows: pd.DataFrame) -> pd.DataFrame:
-        node = rows.groupby(["mask", "pattern"], sort=False).ngroup().to_numpy()
-        return _stars(rows["fingerprint"].to_numpy().view(np.uint64), node, distance)
+        return _stars(rows["fingerprint"].to_numpy().view(np.uint64), rows["node"].to_numpy(), distance)
 
-    return (_nodes(prints, distance).repartition("mask", "pattern")
-            .sortWithinPartitions("mask", "pattern", _gray_rank(F.col("fingerprint")))
-            .select("mask", "pattern", "fingerprint").mapInPandas(search, "a long, b long"))
+    return (_nodes(prints, distance).repartition("node")
+            .sortWithinPartitions("node", _gray_rank(F.col("fingerprint")))
+            .select("node", "fingerprint").mapInPandas(search, "a long, b long"))
 
 
 def groups(prints: DataFrame, order: str, distance: int = 3) -> DataFrame:

@@ -70,6 +70,22 @@ def test_near_fingerprints_link(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(root))
 
 
+def test_crowded_nodes_are_divided_without_losing_links(spark, monkeypatch):
+    # Fingerprints that differ in twelve bits only: patterns alone can't tell them apart.
+    monkeypatch.setattr(simhash, "CROWDED", 64)
+    draw = random.Random(8)
+    codes = sorted({sum(1 << 5 * b for b in range(12) if draw.random() < 0.5) for _ in range(1500)})
+    prints = spark.createDataFrame([(c,) for c in codes], "fingerprint long")
+    nodes = {}
+    for r in simhash._nodes(prints, 3, levels=0).collect():
+        nodes.setdefault(r.node, set()).add(r.fingerprint)
+    assert max(map(len, nodes.values())) < 4 * 64
+    for a in codes:
+        together = set().union(*(held for held in nodes.values() if a in held))
+        assert all(b in together for b in codes if (a ^ b).bit_count() <= 3)
+    assert {r.component_id for r in simhash.linked(prints, "fingerprint").collect()} == {codes[0]}
+
+
 def test_components_of_a_path(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(0, 50)] + [(90, 80)], "a long, b long")
     got = {r.node: r.root for r in components.components(links).collect()}
