@@ -51,8 +51,9 @@ def clean_quotes(raw: DataFrame, limit: float = SPIKE_LIMIT) -> DataFrame:
     """
     from pyspark.sql import Window
 
+    # Repeats are dropped where they are read, before a ticker's rows meet in one task.
     rows = (raw.filter(~any_column_matches(raw, NOTICE_PATTERN))
-               .repartition("ticker")
+               .select("ticker", "quote_date", *PRICES).distinct().repartition("ticker")
                .select("ticker", quote_date().alias("date"),
                        *[to_number(c).alias(c) for c in PRICES]))
     mean4 = row_mean(MASKED)

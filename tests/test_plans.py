@@ -74,3 +74,9 @@ def test_scans_are_pruned(spark, sf0001):
     text = plan_text(traffic.series_coverage(spark, sf0001))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)
     assert "merged" not in schema and "page_no" not in schema
+
+
+def test_repeated_quotes_are_combined_where_they_are_read(spark, sf0001):
+    # One ticker may fill the table with repeated rows.
+    text = plan_text(prices.clean_share_prices(spark, sf0001))
+    assert "HashAggregate" in text[text.rindex("Exchange hashpartitioning"):]
