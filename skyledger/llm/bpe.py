@@ -6,7 +6,8 @@ one whose start is a prefix that ends in a *compatible* token.  An automaton
 over the vocabulary finds all tokens that end at a byte; the first compatible
 one is stored, and following the stored tokens backwards gives the ids.
 Two tokens are compatible when merging their joint bytes leaves the boundary
-between them intact.
+between them intact.  Short words are not walked: their encoding is that of a
+shorter prefix and one more token, and prefixes are remembered across words.
 
 The tokenizer comes from a ``tokenizers`` JSON file with a byte-level BPE
 model.  Its text is broadcast, so executors need no copy of the file.
@@ -17,7 +18,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -31,17 +32,19 @@ from skyledger.llm.rows import in_small_batches, packed, unpacked
 
 # The split pattern of byte-level BPE tokenizers.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# The same pattern with letters, digits and signs as one class.  It only ever
-# cuts where SPLIT cuts too, and gives chunks that repeat often.
+# A cut into larger chunks, which only ever cuts where SPLIT cuts too: a Latin
+# word, apart from the punctuation after it, or all that stands between spaces.
 _S = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-CHUNK = re.compile(f" ?[^{_S}]+|[{_S}]+(?![^{_S}])|[{_S}]+")
+_LATIN = " ?[A-Za-zÀ-ÖØ-öø-ÿ]++"
+CHUNK = re.compile(f"{_LATIN}(?=[.,;:!?]*+(?:[{_S}]|\\Z))| ?[^{_S}]+|[{_S}]+(?![^{_S}])|[{_S}]+")
 _CUT = re.compile(f"(?<=[^{_S}])(?= [^{_S}])")
-# Most chunks are a Latin word and its punctuation, which is quicker to see.
-PLAIN = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+PLAIN = re.compile(_LATIN)
 
-# Chunks remembered per process, and characters encoded at a time.
+# Chunks and prefixes remembered per process, the length from which none are,
+# and characters encoded at a time.
 REMEMBERED = 60_000
 REPEATING = 32
+ID_BYTES = 4
 PIECE = 1 << 20
 NEVER = 1 << 62
 
@@ -54,6 +57,25 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class Memory(dict):
+    """What ``find`` returns for short texts: those asked for lately, and, in
+    ``older``, those before them."""
+
+    def __init__(self, find: Callable[[str], object]):
+        self.find, self.older = find, {}
+
+    def __missing__(self, text: str):
+        found = self.older.get(text)
+        if found is None:
+            found = self.find(text)
+        if len(text) < REPEATING:
+            if len(self) >= REMEMBERED:
+                self.older = self.copy()
+                self.clear()
+            self[text] = found
+        return found
+
+
 class Codec:
     """Encodes texts to token ids and back for one tokenizer file."""
 
@@ -80,11 +102,12 @@ class Codec:
         self.automaton.make_automaton()
         for token, i in self.special.items():
             self.bytes_of[i] = token.encode()
+        self.codes = [i.to_bytes(ID_BYTES, "little") for i in range(len(self.bytes_of))]
         self.compatible = lru_cache(1 << 16)(self._compatible)
         self.edge = lru_cache(1 << 17)(self._edge)
-        # Chunks seen lately, and those seen before them.
-        self.chunks: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.token_of = {self.bytes_of[i].decode("latin-1"): i for i, _ in self.automaton.values()}
+        self.chunks = Memory(self._chunk)
+        self.prefixes = Memory(self._prefix)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """What stands at one end of a token while it is merged together, from
@@ -128,36 +151,40 @@ class Codec:
             at -= len(self.bytes_of[last[at]])
         return out[::-1]
 
+    def _prefix(self, prefix: str) -> bytes:
+        """Token ids of a short word's first bytes: those of what stands before
+        its last token, then that token."""
+        token_of, before, compatible = self.token_of.get, self.prefixes, self.compatible
+        token = token_of(prefix)
+        if token is not None:
+            return self.codes[token]
+        for start in range(1, len(prefix)):
+            token = token_of(prefix[start:])
+            if token is not None:
+                ids = before[prefix[:start]]
+                if compatible(int.from_bytes(ids[-ID_BYTES:], "little"), token):
+                    return ids + self.codes[token]
+        raise ValueError(f"no token ends {prefix!r}")
+
+    def _word(self, word: str) -> bytes:
+        if len(word) >= REPEATING:
+            return array("I", self.word_ids(word)).tobytes()
+        return self.prefixes[word if word.isascii() else word.encode().decode("latin-1")]
+
     def _chunk(self, chunk: str) -> bytes:
-        known, found = self.chunks, []
-        if chunk in self.older:
-            known[chunk] = self.older[chunk]
-            return known[chunk]
-        if len(known) >= REMEMBERED:
-            self.older = known.copy()
-            known.clear()
-        plain = PLAIN.fullmatch(chunk)
-        for word in filter(None, plain.groups()) if plain else SPLIT.findall(chunk):
-            ids = known.get(word) or self.older.get(word)
-            if ids is None:
-                ids = array("I", self.word_ids(word)).tobytes()
-                if len(word) < REPEATING:
-                    known[word] = ids
-            found.append(ids)
-        ids = b"".join(found)
-        if len(chunk) < REPEATING:
-            known[chunk] = ids
-        return ids
+        if PLAIN.fullmatch(chunk):
+            return self._word(chunk)
+        return b"".join(map(self._word, SPLIT.findall(chunk)))
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
-        out, known = [], self.chunks
+        out = []
         for part in self._special.split(text) if self._special else [text]:
             if part in self.special:
                 out.append(np.array([self.special[part]], dtype="<u4").tobytes())
                 continue
             for piece in _pieces(part):
-                out += [known.get(c) or self._chunk(c) for c in CHUNK.findall(piece)]
+                out += map(self.chunks.__getitem__, CHUNK.findall(piece))
         return b"".join(out)
 
     def decode(self, ids: bytes) -> str:

@@ -39,6 +39,14 @@ def test_token_ids_equal_the_tokenizers_library():
         assert codec.decode(ids) == other.decode(want, skip_special_tokens=False)
 
 
+def test_short_words_go_on_from_remembered_starts(monkeypatch):
+    codec, other = bpe.Codec(bpe.read_definition(PATH)), Tokenizer.from_file(PATH)
+    monkeypatch.setattr(codec, "word_ids", None)  # the walk over a whole word
+    for text in ["think thinking thinkingly, überthinking's", "house houses household; householder"]:
+        want = other.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(codec.encode(text), "<u4").tolist() == want
+
+
 def test_languages_of_held_out_sentences(spark):
     words = {"en": "the and of with this that house river".split(),
              "de": "der die und mit dieser haus fluss über".split()}
