@@ -41,9 +41,10 @@ def text_or_empty(column: str = "text") -> Column:
 
 
 def in_small_batches(df: DataFrame) -> DataFrame:
-    """The same rows.  From now on, the session hands Python a few megabytes at
-    a time instead of ten thousand rows: whole documents may be long."""
-    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+    """The same rows.  From now on, the session hands Python a megabyte at a
+    time instead of ten thousand rows: whole documents may be long, and several
+    copies of a batch exist on both sides while it is worked on."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(1 << 20))
     return df
 
 

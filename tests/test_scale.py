@@ -1,8 +1,14 @@
 """Results must not depend on how a large table is cut into partitions."""
 
+import re
+
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from skyledger.llm.rows import in_small_batches
 from skyledger.operators import clean, relational
+from skyledger.plans import traffic
 
 ROWS = 2_000_000
 
@@ -21,3 +27,12 @@ def test_global_fill_on_a_large_table(spark):
     want = F.when(F.col("id") >= 7, F.col("id") - F.pmod(F.col("id") - 7, F.lit(1000)))
     filled = clean.forward_fill(df, ["v"], "id")
     assert filled.filter(~F.col("v").eqNullSafe(want)).count() == 0
+
+
+def test_python_gets_long_texts_in_small_batches(spark):
+    @F.pandas_udf("long")
+    def size_of_batch(texts: pd.Series) -> pd.Series:
+        return pd.Series([texts.str.len().sum()] * len(texts))
+
+    df = in_small_batches(spark.range(0, 60, 1, 1).select(F.repeat(F.lit("x"), 100_000).alias("text")))
+    assert df.select(F.max(size_of_batch("text"))).first()[0] < 2_000_000
