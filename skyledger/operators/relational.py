@@ -22,6 +22,27 @@ def _cols(names) -> list[str]:
     return list(names)
 
 
+# -- placement -------------------------------------------------------------
+
+# Rows that a task gets: a few hundred megabytes while they are sorted.
+ROWS_PER_TASK = 1_000_000
+
+
+def by_series(df: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
+    """The rows hash-partitioned by ``keys``.  A larger table gets more tasks,
+    not larger ones: ``tasks``, by default those for its own number of rows."""
+    tasks = tasks or tasks_for(df)
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Without a number, Spark may join small partitions.
+    return df.repartition(tasks, *keys) if tasks > least else df.repartition(*keys)
+
+
+def tasks_for(df: DataFrame) -> int:
+    """Tasks for a stored table.  It is counted, which Parquet files answer
+    without being read."""
+    return max(1, -(-df.count() // ROWS_PER_TASK))
+
+
 # -- projections -----------------------------------------------------------
 
 # -- filters ---------------------------------------------------------------

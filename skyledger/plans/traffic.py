@@ -29,6 +29,7 @@ from skyledger.operators.clean import (fill_date_gaps, fill_series_gaps,
 from skyledger.operators.defects import (drop_every_nth, inject_nulls,
                                          scale_every_nth)
 from skyledger.operators.profile import column_stats
+from skyledger.operators.relational import by_series
 from skyledger.session import scratch_path
 from skyledger.sources.files import write_layers
 from skyledger.sources.tables import read_raw
@@ -150,7 +151,7 @@ def _dated_by_counter(spark: SparkSession, root: str) -> DataFrame:
     shuffle (NULL where it does not parse; callers ignore those rows)."""
     return with_report_date(movements(spark, root)
                             .select("counter_id", "report_date", *COUNTS)
-                            .repartition("counter_id"))
+                            .transform(by_series, "counter_id"))
 
 
 def missing_movement_days(spark: SparkSession, root: str) -> DataFrame:

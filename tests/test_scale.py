@@ -36,3 +36,12 @@ def test_python_gets_long_texts_in_small_batches(spark):
 
     df = in_small_batches(spark.range(0, 60, 1, 1).select(F.repeat(F.lit("x"), 100_000).alias("text")))
     assert df.select(F.max(size_of_batch("text"))).first()[0] < 2_000_000
+
+
+@pytest.mark.parametrize("query", [
+    traffic.missing_movement_days,
+])
+def test_larger_tables_get_more_tasks(spark, sf0001, monkeypatch, query):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 100)
+    text = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert int(re.search(r"hashpartitioning\(counter_id#\d+L?, (\d+)\)", text)[1]) > 50
