@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from skyledger.operators.clean import flag_sigma_outliers_series
+from skyledger.operators.relational import by_series
 from skyledger.plans import companies, esg, prices, traffic
 from skyledger.sources.store import TableSet
 
@@ -28,7 +29,7 @@ def write_outlier_side_table(tables: TableSet, root: str, k: float = 2.0) -> Non
     rows with the reason, as a side table for review."""
     raw = traffic.movements(tables.spark, root)
     flagged = tables.aside("all_sigma", flag_sigma_outliers_series(
-        raw.repartition("counter_id"), traffic.COUNTS, k=k, by="counter_id", reason="reason"))
+        by_series(raw, "counter_id"), traffic.COUNTS, k=k, by="counter_id", reason="reason"))
     tables.write("sigma_kept", flagged.filter(F.col("reason").isNull()).drop("reason"))
     tables.write("sigma_removed", flagged.filter(F.col("reason").isNotNull()))
 

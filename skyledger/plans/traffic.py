@@ -96,7 +96,7 @@ def current_movements(raw: DataFrame, columns, repair: bool = False) -> DataFram
     """
     rows = (raw.select("airport_code", "counter_id", "report_date", "merged",
                        "loaded_at", *COUNTS)
-               .repartition("counter_id"))
+               .transform(by_series, "counter_id"))
     if repair:
         rows = repair_merged(rows)
     rows = with_report_date(rows).withColumn("_dated", F.col("date").isNotNull())
@@ -131,7 +131,7 @@ def sigma_filter_movements(spark: SparkSession, root: str, k: float = 2.0
                            ) -> DataFrame:
     """Raw rows that pass the two-sigma rule per counter, departures first."""
     raw = movements(spark, root)
-    return (flag_sigma_outliers_series(raw.repartition("counter_id"), COUNTS, k=k,
+    return (flag_sigma_outliers_series(by_series(raw, "counter_id"), COUNTS, k=k,
                                        by="counter_id", reason="_why")
             .filter(F.col("_why").isNull()).select(*raw.columns))
 
@@ -140,7 +140,7 @@ def traffic_outlier_report(spark: SparkSession, root: str, k: float = 2.0
                            ) -> DataFrame:
     """Raw rows the two-sigma rule removes, with the first failing test."""
     raw = movements(spark, root)
-    return (flag_sigma_outliers_series(raw.repartition("counter_id"), COUNTS, k=k,
+    return (flag_sigma_outliers_series(by_series(raw, "counter_id"), COUNTS, k=k,
                                        by="counter_id", reason="reason")
             .filter(F.col("reason").isNotNull())
             .select("counter_id", "report_date", "departures", "arrivals", "reason"))

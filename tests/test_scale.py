@@ -40,6 +40,7 @@ def test_python_gets_long_texts_in_small_batches(spark):
 
 @pytest.mark.parametrize("query", [
     traffic.missing_movement_days, traffic.series_coverage,
+    traffic.dirtify_daily_traffic, traffic.traffic_outlier_report,
 ])
 def test_larger_tables_get_more_tasks(spark, sf0001, monkeypatch, query):
     monkeypatch.setattr(relational, "ROWS_PER_TASK", 100)
