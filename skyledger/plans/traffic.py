@@ -29,7 +29,7 @@ from skyledger.operators.clean import (fill_date_gaps, fill_series_gaps,
 from skyledger.operators.defects import (drop_every_nth, inject_nulls,
                                          scale_every_nth)
 from skyledger.operators.profile import column_stats
-from skyledger.operators.relational import by_series
+from skyledger.operators.relational import by_series, tasks_for
 from skyledger.session import scratch_path
 from skyledger.sources.files import write_layers
 from skyledger.sources.tables import read_raw
@@ -270,7 +270,8 @@ def dirtify_daily_traffic(spark: SparkSession, root: str) -> DataFrame:
 def restage_series(dirty: DataFrame, airports: DataFrame, k: float = 2.0
                    ) -> DataFrame:
     """Clean a dirty layer again with the same rules as the raw feed."""
-    rows = dirty.dropDuplicates(["counter_id", "date"]).join(airports, "counter_id")
+    rows = (by_series(dirty, "counter_id").dropDuplicates(["counter_id", "date"])
+            .join(airports, "counter_id"))
     return clean_series(rows, k)
 
 
@@ -283,7 +284,7 @@ def write_traffic_layers(src: DataFrame, out: str) -> dict[str, DataFrame]:
     spark = src.sparkSession
     return write_layers(src, out, {
         "src": lambda df: df,
-        "dirty": dirtify_series,
+        "dirty": lambda df: dirtify_series(by_series(df, "counter_id")),
         "stage": lambda df: restage_series(
             df, spark.read.parquet(f"{out.rstrip('/')}/src")
                  .select("counter_id", "airport_code").distinct()),
@@ -325,22 +326,31 @@ def repair_accuracy(src: DataFrame, dirty: DataFrame, stage: DataFrame) -> DataF
     came back, days that came back exactly, and the mean error in flights.
 
     All three layers have one row per counter and date, so they are joined on
-    those without spreading."""
-    def layer(df: DataFrame, name: str, *columns: str) -> DataFrame:
-        return df.select("counter_id", "date", F.struct(*columns).alias(name))
+    those without spreading.  Flights are the sum of both counts in every layer,
+    so only the counts are moved."""
+    keys, tasks = ["counter_id", "date"], tasks_for(src)
+
+    def layer(df: DataFrame, name: str) -> DataFrame:
+        rows = df.select(*keys, *COUNTS)
+        return (by_series(rows, *keys, tasks=tasks) if tasks > 1 else rows).alias(name)
+
+    def on(name: str) -> Column:
+        return reduce(and_, [F.col(f"src.{k}") == F.col(f"{name}.{k}") for k in keys])
 
     def same(name: str) -> Column:
         return reduce(and_, [F.col(f"{name}.{c}").eqNullSafe(F.col(f"src.{c}")) for c in COUNTS])
 
-    days = (layer(src, "src", *COUNTS, "flights")
-            .join(layer(dirty, "dirty", *COUNTS), ["counter_id", "date"], "left")
-            .join(layer(stage, "stage", *COUNTS, "flights"), ["counter_id", "date"], "left"))
-    damage = (F.when(F.col("dirty").isNull(), "removed").when(~same("dirty"), "changed").otherwise("none"))
-    returned = F.col("stage").isNotNull()
-    return days.groupBy("counter_id", damage.alias("damage")).agg(
+    def flights(name: str) -> Column:
+        return F.col(f"{name}.departures") + F.col(f"{name}.arrivals")
+
+    days = (layer(src, "src").join(layer(dirty, "dirty"), on("dirty"), "left")
+            .join(layer(stage, "stage"), on("stage"), "left"))
+    damage = (F.when(F.col("dirty.date").isNull(), "removed").when(~same("dirty"), "changed").otherwise("none"))
+    returned = F.col("stage.date").isNotNull()
+    return days.groupBy("src.counter_id", damage.alias("damage")).agg(
         F.count(F.lit(1)).alias("days"), F.count_if(returned).alias("returned_days"),
         F.count_if(returned & same("stage")).alias("exact_days"),
-        F.avg(F.abs(F.col("stage.flights") - F.col("src.flights"))).alias("mean_error"))
+        F.avg(F.abs(flights("stage") - flights("src"))).alias("mean_error"))
 
 
 def daily_repair_accuracy(spark: SparkSession, root: str) -> DataFrame:

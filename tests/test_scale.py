@@ -46,3 +46,10 @@ def test_larger_tables_get_more_tasks(spark, sf0001, monkeypatch, query):
     monkeypatch.setattr(relational, "ROWS_PER_TASK", 100)
     text = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert int(re.search(r"hashpartitioning\(counter_id#\d+L?, (\d+)\)", text)[1]) > 50
+
+
+def test_dirty_series_are_moved_once_to_be_cleaned(spark):
+    dirty = spark.range(10).selectExpr("id counter_id", "current_date() date", "id departures", "id arrivals")
+    airports = spark.range(10).selectExpr("id counter_id", "'A' airport_code")
+    text = traffic.restage_series(dirty, airports)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(counter_id#\d+L?, date", text)
