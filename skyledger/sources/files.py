@@ -32,6 +32,11 @@ def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
     return df.withColumns({name: change(F.col(f"`{name}`")) for name in names}) if names else df
 
 
+def _if_escaped(text: Column, changed: Column) -> Column:
+    """Hardly any text starts with a backslash; the others need no pattern."""
+    return F.when(text.startswith("\\"), changed).otherwise(text)
+
+
 def read_csv(spark: SparkSession, path: str, schema: str,
              encoding: str = "UTF-8") -> DataFrame:
     """Scan headered CSV with a declared schema.  An empty field or ``\\N`` is
@@ -43,7 +48,7 @@ def read_csv(spark: SparkSession, path: str, schema: str,
             .option("multiLine", True)
             .option("escape", '"')
             .schema(schema).csv(path))
-    return _texts(rows, lambda c: F.regexp_replace(c, r"^\\(\\+N)$", "$1"))
+    return _texts(rows, lambda c: _if_escaped(c, F.regexp_replace(c, r"^\\(\\+N)$", "$1")))
 
 
 def write_csv(df: DataFrame, path: str, row_id: str | None = None,
@@ -57,7 +62,7 @@ def write_csv(df: DataFrame, path: str, row_id: str | None = None,
         from skyledger.operators.relational import with_row_id
         df = with_row_id(df, list(order_by), name=row_id)
         df = df.select(row_id, *[c for c in df.columns if c != row_id])
-    df = _texts(df, lambda c: F.regexp_replace(c, r"^(\\+N)$", r"\\$1"))
+    df = _texts(df, lambda c: _if_escaped(c, F.regexp_replace(c, r"^(\\+N)$", r"\\$1")))
     (df.write.mode("overwrite").option("header", True).option("nullValue", NULL_TEXT)
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("encoding", encoding).option("escape", '"')

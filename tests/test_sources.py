@@ -49,3 +49,12 @@ def test_a_stopped_run_leaves_the_old_tables(spark, tmp_path):
     assert [old.count(), *(store.read_table(spark, root, t).count() for t in "ab")] == [3, 5, 4]
     with pytest.raises(ValueError, match="no table 'c'"):
         store.read_table(spark, root, "c")
+
+
+def test_only_text_with_a_backslash_is_searched_for_escapes(spark, tmp_path):
+    # Made up for this test.
+    rows = [("\\N",), ("\\\\N",), ("\\x",), ("plain",), ("",), (None,)]
+    path = files.write_csv(spark.createDataFrame(rows, "t string"), str(tmp_path / "t"))
+    back = files.read_csv(spark, path, "t string")
+    assert sorted(map(str, back.collect())) == sorted(f"Row(t={t!r})" for t, in rows)
+    assert "StartsWith" in back._jdf.queryExecution().executedPlan().toString()
